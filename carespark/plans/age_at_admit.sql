@@ -1,0 +1,5 @@
+-- Calendar-year age at admission and the discharge year.
+SELECT encounter_id, patient_id,
+       CAST(year(admitted_at) - year(birth_date) AS BIGINT) AS age_at_admit,
+       CAST(year(discharged_at) AS BIGINT) AS discharge_year
+FROM index_stays

@@ -1,0 +1,6 @@
+-- Index stays and readmissions by discharge year.
+SELECT CAST(discharge_year AS INTEGER) AS measurement_year,
+       CAST(count(*) FILTER (WHERE readmitted_30d) AS BIGINT) AS numerator,
+       CAST(count(*) AS BIGINT) AS denominator
+FROM mart_readmissions
+GROUP BY 1

@@ -1,0 +1,4 @@
+-- Readmitted when the next unplanned acute admission is within 30 days of discharge.
+SELECT encounter_id, patient_id, discharged_at,
+       coalesce(next_unplanned_admitted_at <= discharged_at + INTERVAL 30 DAY, false) AS readmitted_30d
+FROM index_stays

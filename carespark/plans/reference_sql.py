@@ -1,0 +1,100 @@
+"""Plain-SQL statements of what each relation returns, for testing the jobs.
+
+Every ``<relation>.sql`` file beside this module is one ``SELECT`` over the
+raw export tables or over other relations by name.  :func:`reference_sql`
+inlines the relations it depends on as common table expressions, giving a
+self-contained query that any SQL engine with the raw tables registered as
+views (DuckDB in the tests) can run.  The statements use correlated
+subqueries and other naive forms on purpose: they state the rule, while the
+Spark jobs choose scalable plans.
+"""
+
+from __future__ import annotations
+
+from functools import cache
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+# Relations each statement reads, other than raw export tables.
+DEPENDENCIES: dict[str, tuple[str, ...]] = {
+    "stg_patients": (),
+    "stg_encounters": (),
+    "stg_conditions": (),
+    "stg_observations": (),
+    "stg_medications": (),
+    "stg_procedures": (),
+    "planned_procedure_encounters": ("stg_procedures",),
+    "inpatient_stays": ("stg_encounters", "planned_procedure_encounters"),
+    "next_unplanned_admission": ("inpatient_stays",),
+    "chronic_condition_onset": ("stg_conditions",),
+    "index_stays": ("next_unplanned_admission", "stg_patients", "stg_encounters"),
+    "readmission_flag": ("index_stays",),
+    "age_at_admit": ("index_stays",),
+    "prior_inpatient_365d": ("index_stays", "inpatient_stays"),
+    "ed_visits_180d": ("index_stays", "stg_encounters"),
+    "active_medications_at_admit": ("index_stays", "stg_medications"),
+    "comorbidity_flags": ("index_stays", "chronic_condition_onset"),
+    "mart_readmissions": (
+        "index_stays",
+        "inpatient_stays",
+        "stg_encounters",
+        "stg_medications",
+        "chronic_condition_onset",
+    ),
+    "measurement_years": ("stg_encounters",),
+    "active_patients": ("stg_encounters",),
+    "patient_year_age": ("active_patients", "stg_patients"),
+    "diabetes_cohort": ("patient_year_age", "chronic_condition_onset"),
+    "hypertension_cohort": ("patient_year_age", "chronic_condition_onset"),
+    "latest_hba1c": ("stg_observations",),
+    "bp_readings": ("stg_observations",),
+    "latest_bp": ("bp_readings",),
+    "readmission_30d_unplanned": ("mart_readmissions",),
+    "ed_visits_per_1000_patients": ("stg_encounters", "active_patients", "measurement_years"),
+    "hba1c_poor_control_gt9": ("diabetes_cohort", "latest_hba1c"),
+    "hba1c_control_lt8": ("diabetes_cohort", "latest_hba1c"),
+    "bp_control_lt140_90": ("hypertension_cohort", "latest_bp"),
+    "mart_quality_measures": (
+        "readmission_30d_unplanned",
+        "ed_visits_per_1000_patients",
+        "hba1c_poor_control_gt9",
+        "hba1c_control_lt8",
+        "bp_control_lt140_90",
+        "measurement_years",
+    ),
+}
+
+
+@cache
+def statement(name: str) -> str:
+    """The SELECT of one relation, without its dependencies."""
+    text = (_HERE / f"{name}.sql").read_text()
+    lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
+
+
+def _order(name: str, seen: list[str]) -> None:
+    for dep in DEPENDENCIES.get(name, ()):
+        _order(dep, seen)
+    if name not in seen:
+        seen.append(name)
+
+
+def reference_sql(name: str) -> str:
+    """Self-contained SQL for a relation over the raw tables."""
+    if name not in DEPENDENCIES:
+        raise KeyError(f"no reference SQL for {name}")
+    order: list[str] = []
+    _order(name, order)
+    ctes = [f"{dep} AS (\n{statement(dep)}\n)" for dep in order[:-1]]
+    body = statement(name)
+    if not ctes:
+        return body
+    if body.upper().startswith("WITH"):
+        body = f"SELECT * FROM (\n{body}\n) AS result"
+    return f"WITH {', '.join(ctes)}\n{body}"
+
+
+def relations_with_sql() -> list[str]:
+    return list(DEPENDENCIES)
