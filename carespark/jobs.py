@@ -11,9 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carespark.config import DEFAULT, Settings
+from carespark.plans import build as B
+from carespark.plans import quality as Q
 from carespark.plans import readmissions as R
+from carespark.plans import reconcile as C
 from carespark.plans.model import Relations
 from carespark.sources.export import Export
+from carespark.sources.warehouse import Warehouse
 
 
 def relations(spark: SparkSession, export_dir: str, settings: Settings = DEFAULT) -> Relations:
@@ -97,7 +101,9 @@ def comorbidity_flags(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def mart_readmissions(spark: SparkSession, export_dir: str) -> DataFrame:
-    return relations(spark, export_dir).mart_readmissions
+    """Build the readmission mart and replace its published table; returns the stored rows."""
+    path = Warehouse(spark).replace_table("marts", "mart_readmissions", relations(spark, export_dir).mart_readmissions)
+    return spark.read.parquet(path)
 
 
 # Quality measures -----------------------------------------------------------
@@ -158,4 +164,125 @@ def bp_control_lt140_90(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def mart_quality_measures(spark: SparkSession, export_dir: str) -> DataFrame:
-    return relations(spark, export_dir).mart_quality_measures
+    """Build the measures mart and replace its published table; returns the stored rows."""
+    measures = relations(spark, export_dir).mart_quality_measures
+    path = Warehouse(spark).replace_table("marts", "mart_quality_measures", measures)
+    return spark.read.parquet(path)
+
+
+# Data tests and reconciliation ----------------------------------------------
+
+
+def _checked(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
+    r = relations(spark, export_dir)
+    return {
+        "stg_patients": r.stg_patients,
+        "stg_encounters": r.stg_encounters,
+        "stg_conditions": r.stg_conditions,
+        "stg_observations": r.stg_observations,
+        "int_inpatient_stays": r.int_inpatient_stays,
+        "mart_readmissions": r.mart_readmissions,
+        "mart_quality_measures": r.mart_quality_measures,
+    }
+
+
+def check_unique(spark: SparkSession, export_dir: str) -> DataFrame:
+    return Q.check_unique(_checked(spark, export_dir))
+
+
+def check_not_null(spark: SparkSession, export_dir: str) -> DataFrame:
+    return Q.check_not_null(_checked(spark, export_dir))
+
+
+def check_relationships(spark: SparkSession, export_dir: str) -> DataFrame:
+    return Q.check_relationships(_checked(spark, export_dir))
+
+
+def check_accepted_values(spark: SparkSession, export_dir: str) -> DataFrame:
+    return Q.check_accepted_values(_checked(spark, export_dir))
+
+
+def check_measure_grain(spark: SparkSession, export_dir: str) -> DataFrame:
+    return Q.check_measure_grain(relations(spark, export_dir).mart_quality_measures)
+
+
+def check_numerator_bound(spark: SparkSession, export_dir: str) -> DataFrame:
+    return Q.check_numerator_bound(relations(spark, export_dir).mart_quality_measures)
+
+
+def check_readmission_window(spark: SparkSession, export_dir: str) -> DataFrame:
+    r = relations(spark, export_dir)
+    return Q.check_readmission_window(r.mart_readmissions, r.int_inpatient_stays)
+
+
+def _loaded(spark: SparkSession, export_dir: str) -> tuple[Warehouse, Export, Relations]:
+    """Ingest the export into the warehouse's raw layer; relations read the stored raw tables."""
+    warehouse = Warehouse(spark)
+    export = Export(spark, export_dir)
+    B.ingest_raw(warehouse, export).collect()
+    return warehouse, export, Relations(lambda t: warehouse.table("raw", t))
+
+
+def _reconciliation(spark: SparkSession, export_dir: str) -> tuple[DataFrame, DataFrame]:
+    warehouse, export, r = _loaded(spark, export_dir)
+    staging = {n: getattr(r, n) for n in B.STAGING}
+    counts = C.reconcile_row_counts(export.table, lambda t: warehouse.table("raw", t), staging)
+    cost = C.reconcile_claim_cost(export.table("encounters"), r.stg_encounters)
+    return counts, cost
+
+
+def reconcile_row_counts(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _reconciliation(spark, export_dir)[0]
+
+
+def reconcile_claim_cost(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Exact source total of claim costs against the typed total."""
+    export = Export(spark, export_dir)
+    return C.reconcile_claim_cost(export.table("encounters"), relations(spark, export_dir).stg_encounters)
+
+
+def reconciliation_report(spark: SparkSession, export_dir: str) -> DataFrame:
+    counts, cost = _reconciliation(spark, export_dir)
+    return C.reconciliation_report(counts, cost)
+
+
+def quality_gate(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Summary of every declared test and reconciliation, with the overall verdict.
+
+    The export is loaded and every relation built and stored once; the tests
+    then run over the stored relations.  The summary is stored
+    (``checks.quality_gate``) before it is returned;
+    :func:`carespark.pipeline.run_quality_gate` additionally fails the run
+    when the verdict is false.
+    """
+    warehouse, export, r = _loaded(spark, export_dir)
+    built = B.build_warehouse(warehouse, run_tests=False, publish=False)
+    staging = {n: warehouse.table("staging", n) for n in B.STAGING}
+    stored = dict(staging)
+    stored.update({n: spark.read.parquet(path) for n, (_, path) in built.staged.items()})
+    counts = C.reconcile_row_counts(export.table, lambda t: warehouse.table("raw", t), staging)
+    cost = C.reconcile_claim_cost(export.table("encounters"), staging["stg_encounters"])
+    summary = Q.gate_summary(Q.test_summaries(stored), C.gate_rows(counts, cost))
+    path = Warehouse(spark).replace_table("checks", "quality_gate", summary)
+    return spark.read.parquet(path)
+
+
+# Warehouse layers -------------------------------------------------------------
+
+
+def raw_csv_ingest(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Store every export table as an all-text raw table; rows loaded per table."""
+    rows = B.ingest_raw(Warehouse(spark), Export(spark, export_dir)).collect()
+    return spark.createDataFrame(rows, "table string, raw_rows bigint")
+
+
+def warehouse_build(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Build every layer with its tests; one outcome row per relation."""
+    warehouse, _, _ = _loaded(spark, export_dir)
+    return B.build_warehouse(warehouse).summary(spark)
+
+
+def materialize_layers(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Store every relation under its layer's schema and count it back by name."""
+    warehouse, _, _ = _loaded(spark, export_dir)
+    return B.materialize_layers(warehouse)
