@@ -14,7 +14,9 @@ from carespark.config import DEFAULT, Settings
 from carespark.plans import build as B
 from carespark.plans import quality as Q
 from carespark.plans import readmissions as R
+from carespark.plans import metrics as MT
 from carespark.plans import reconcile as C
+from carespark.plans import risk as RK
 from carespark.plans.model import Relations
 from carespark.sources.export import Export
 from carespark.sources.warehouse import Warehouse
@@ -286,3 +288,73 @@ def materialize_layers(spark: SparkSession, export_dir: str) -> DataFrame:
     """Store every relation under its layer's schema and count it back by name."""
     warehouse, _, _ = _loaded(spark, export_dir)
     return B.materialize_layers(warehouse)
+
+
+# Readmission risk models ------------------------------------------------------
+
+
+def _stored_mart(spark: SparkSession, export_dir: str) -> DataFrame:
+    return mart_readmissions(spark, export_dir)
+
+
+def risk_features(spark: SparkSession, export_dir: str) -> DataFrame:
+    return RK.risk_features(relations(spark, export_dir).mart_readmissions)
+
+
+def risk_cohort_summary(spark: SparkSession, export_dir: str) -> DataFrame:
+    return RK.risk_cohort_summary(RK.risk_features(relations(spark, export_dir).mart_readmissions))
+
+
+def stratified_group_folds(spark: SparkSession, export_dir: str) -> DataFrame:
+    return RK.stratified_group_folds(RK.risk_features(_stored_mart(spark, export_dir)))
+
+
+def _models(spark: SparkSession, export_dir: str) -> RK.RiskModels:
+    warehouse = Warehouse(spark)
+    features = RK.risk_features(_stored_mart(spark, export_dir))
+    return RK.RiskModels(features, store=warehouse.snapshot)
+
+
+def standardize_features(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _models(spark, export_dir).stats.drop("position")
+
+
+def balanced_class_weights(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _models(spark, export_dir).weights
+
+
+def logistic_risk_model(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _models(spark, export_dir).probabilities("logistic_regression")
+
+
+def boosted_risk_model(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _models(spark, export_dir).probabilities("gradient_boosting")
+
+
+def _scores(spark: SparkSession, export_dir: str) -> DataFrame:
+    warehouse = Warehouse(spark)
+    return warehouse.snapshot(_models(spark, export_dir).out_of_fold_scores(), "out_of_fold_scores")
+
+
+def out_of_fold_scores(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _scores(spark, export_dir)
+
+
+def roc_auc(spark: SparkSession, export_dir: str) -> DataFrame:
+    return MT.roc_auc(_scores(spark, export_dir))
+
+
+def fold_auc_range(spark: SparkSession, export_dir: str) -> DataFrame:
+    return MT.fold_auc_range(_scores(spark, export_dir))
+
+
+def average_precision(spark: SparkSession, export_dir: str) -> DataFrame:
+    return MT.average_precision(_scores(spark, export_dir))
+
+
+def top_decile_capture(spark: SparkSession, export_dir: str) -> DataFrame:
+    return MT.top_decile_capture(_scores(spark, export_dir))
+
+
+def logistic_coefficients(spark: SparkSession, export_dir: str) -> DataFrame:
+    return _models(spark, export_dir).logistic_coefficients()

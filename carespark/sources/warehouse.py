@@ -89,6 +89,16 @@ class Warehouse:
                 self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
 
+    def snapshot(self, df: DataFrame, name: str, build_id: str | None = None) -> DataFrame:
+        """Write ``df`` to a fresh work folder and read it back, cutting its lineage.
+
+        Used where a DataFrame feeds many later jobs (cross-validation
+        fits), so they read stored rows instead of recomputing the plan.
+        """
+        path = f"{self.root}/work/{name}/{build_id or new_build_id()}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     # reads
     def table(self, schema: str, relation: str) -> DataFrame:
         return self.spark.table(self.name(schema, relation))
