@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carespark.config import DEFAULT, Settings
+from carespark.plans import approx as AP
 from carespark.plans import build as B
 from carespark.plans import quality as Q
 from carespark.plans import readmissions as R
 from carespark.plans import metrics as MT
 from carespark.plans import reconcile as C
+from carespark.plans import report as RP
 from carespark.plans import risk as RK
+from carespark import pipeline as PL
+from carespark.sources import reports as RE
 from carespark.plans.model import Relations
 from carespark.sources.export import Export
-from carespark.sources.warehouse import Warehouse
+from carespark.sources.warehouse import Warehouse, new_build_id
 
 
 def relations(spark: SparkSession, export_dir: str, settings: Settings = DEFAULT) -> Relations:
@@ -358,3 +362,71 @@ def top_decile_capture(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, export_dir: str) -> DataFrame:
     return _models(spark, export_dir).logistic_coefficients()
+
+
+# Estimates ------------------------------------------------------------------------
+
+
+def approx_active_patients_by_year(spark: SparkSession, export_dir: str) -> DataFrame:
+    return AP.approx_active_patients_by_year(relations(spark, export_dir).stg_encounters)
+
+
+def approx_hba1c_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:
+    return AP.approx_hba1c_quantiles(relations(spark, export_dir).stg_observations)
+
+
+def approx_length_of_stay_quantiles(spark: SparkSession, export_dir: str) -> DataFrame:
+    return AP.approx_length_of_stay_quantiles(relations(spark, export_dir).inpatient_stays)
+
+
+# Reports and runs -------------------------------------------------------------
+
+
+def _model_report(spark: SparkSession, export_dir: str) -> tuple[DataFrame, DataFrame]:
+    warehouse = Warehouse(spark)
+    features = warehouse.snapshot(RK.risk_features(_stored_mart(spark, export_dir)), "risk_features")
+    models = RK.RiskModels(features, store=warehouse.snapshot)
+    scores = warehouse.snapshot(models.out_of_fold_scores(), "out_of_fold_scores")
+    report = RP.risk_model_report(models, features, scores)
+    report = spark.createDataFrame(report.collect(), report.schema)
+    return report, models.logistic_coefficients()
+
+
+def risk_model_report(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Cross-validate both models; store the report document and return one row per model."""
+    report, coefficients = _model_report(spark, export_dir)
+    out = f"{Warehouse(spark).root}/reports/{new_build_id()}/readmission_model"
+    RE.write_json_document(RP.report_document(report, coefficients), out)
+    return report
+
+
+def measures_csv_export(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Publish the measures as one sorted CSV file; returns the rows read back from it."""
+    measures = mart_quality_measures(spark, export_dir)
+    out = f"{Warehouse(spark).root}/reports/{new_build_id()}/quality_measures"
+    RE.write_measures_csv(measures, out)
+    schema = "measure_id string, measurement_year int, numerator bigint, denominator bigint, rate double, rate_unit string"
+    return spark.read.option("header", True).schema(schema).csv(out)
+
+
+def report_export(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Write the reconciliation report, the model report and the measures CSV; list the files."""
+    out = f"{Warehouse(spark).root}/reports/{new_build_id()}"
+    recon = reconciliation_report(spark, export_dir)
+    recon = spark.createDataFrame(recon.collect(), recon.schema)
+    RE.write_json_document(RE.reconciliation_document(recon), f"{out}/reconciliation")
+    report, coefficients = _model_report(spark, export_dir)
+    RE.write_json_document(RP.report_document(report, coefficients), f"{out}/readmission_model")
+    measures = mart_quality_measures(spark, export_dir)
+    RE.write_measures_csv(measures, f"{out}/quality_measures")
+    rows = [
+        ("reconciliation", "json", f"{out}/reconciliation", recon.count()),
+        ("readmission_model", "json", f"{out}/readmission_model", report.count()),
+        ("quality_measures", "csv", f"{out}/quality_measures", measures.count()),
+    ]
+    return spark.createDataFrame(rows, "artifact string, format string, path string, rows bigint")
+
+
+def end_to_end_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load, build, reconcile and model; one row per stage with its outcome."""
+    return PL.run_pipeline(spark, export_dir).frame(spark)
