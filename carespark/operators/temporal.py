@@ -1,21 +1,24 @@
 """Per-key temporal joins expressed as bucketed window functions.
 
-All operators take *events* and *probes* keyed by the same columns, with a
-long time column ``t`` (microseconds, see
-:func:`carespark.functions.epoch_micros`).  Each returns one row per distinct
-probe ``(keys, t)``; callers join that back onto their rows, which keeps
-repeated probe rows from fanning out.
-
-Rather than one window partition per key (a single task for a patient who
-holds a large share of all rows), time is cut into buckets and windows run
-per ``(key, bucket)``.  What crosses bucket boundaries is handled either by
-copying events into the next bucket (bounded look-backs) or by a second,
-tiny window over per-bucket summaries (unbounded prefixes and suffixes),
-whose size per key is bounded by the time span divided by the bucket width,
-not by the number of rows.
-
-Rows with a NULL key or time must be removed by the caller; their probes
-then receive NULL or zero through the caller's left join.
+The operators attach to each *probe* row (a stay, say) an aggregate over the
+*events* of the same key (patient) positioned in time relative to the
+probe: the next event after it (forward as-of join), sums over look-back
+windows before it, and running totals up to it.  Probe rows travel through
+the window with all their columns, so no result has to be joined back and
+repeated probe rows are handled like any other row.
+
+Rather than one window partition per key, which would put a patient holding a
+large share of all rows into one task, time is cut into buckets and windows
+run per ``(key, bucket)``.  What crosses a bucket boundary is handled either
+by copying events into the next bucket (look-backs no longer than a bucket)
+or by a second window over one summary row per key and bucket (unbounded
+prefixes and suffixes).  That second table has at most (time span / bucket
+width) rows per key, however many rows the key has.
+
+Times are compared as microseconds since 1970 (see
+:func:`carespark.functions.epoch_micros`).  Probe rows with a NULL key or
+time get NULL (next event) or 0 (sums); events with a NULL key or time are
+ignored.
 """
 
 from __future__ import annotations
@@ -25,8 +28,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carespark.functions.calendar import epoch_micros
+
 _B = "_bucket"
-_P = "_is_probe"
+_T = "_t"
+_PROBE = "_is_probe"
 
 
 def time_bucket(t: Column, width: int) -> Column:
@@ -35,134 +41,140 @@ def time_bucket(t: Column, width: int) -> Column:
     return ((t - F.pmod(t, w)) / w).cast("long")
 
 
-def lookback_sums(
-    probes: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    windows: Mapping[str, tuple[str, int]],
-) -> DataFrame:
-    """Sums of event weights in half-open look-back windows ``[t - w, t)``.
+def _valid(keys: Sequence[str], time_col: str) -> Column:
+    cond = F.col(time_col).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
 
-    ``windows`` maps an output column to ``(weight column of events,
-    window length in microseconds)``.  Events are copied into their own
-    bucket and the next one (bucket width = the longest window), so each
-    probe's window lies inside its bucket's partition.  Missing sums are 0.
-    """
-    keys = list(keys)
-    width = max(length for _, length in windows.values())
-    weights = sorted({w for w, _ in windows.values()})
-    ev = events.select(
-        *keys,
-        "t",
-        *[F.col(w).cast("long").alias(w) for w in weights],
-        F.explode(
-            F.array(time_bucket(F.col("t"), width), time_bucket(F.col("t"), width) + 1)
-        ).alias(_B),
-        F.lit(False).alias(_P),
-    )
-    pr = (
-        probes.select(*keys, "t")
-        .distinct()
-        .select(
-            *keys,
-            "t",
-            *[F.lit(0).cast("long").alias(w) for w in weights],
-            time_bucket(F.col("t"), width).alias(_B),
-            F.lit(True).alias(_P),
-        )
-    )
-    order = Window.partitionBy(*keys, _B).orderBy("t")
-    sums = [
-        F.coalesce(F.sum(w).over(order.rangeBetween(-int(length), -1)), F.lit(0))
-        .cast("long")
-        .alias(name)
-        for name, (w, length) in windows.items()
-    ]
-    return ev.unionByName(pr).select(*keys, "t", _P, *sums).where(F.col(_P)).drop(_P)
+
+def _union_with_probes(probes: DataFrame, events: DataFrame) -> DataFrame:
+    """Probe rows (all columns) stacked with event rows (key, time, weights)."""
+    return probes.unionByName(events, allowMissingColumns=True)
 
 
-def running_totals(
+def attach_window_sums(
     probes: DataFrame,
     events: DataFrame,
     keys: Sequence[str],
-    weight: str,
+    probe_time: str,
+    event_time: str,
     bucket_width: int,
-    output: str = "total",
+    lookbacks: Mapping[str, tuple[str, int]] | None = None,
+    running: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Sum of event weights with event time at or before each probe time.
+    """Add look-back sums and running totals to every probe row.
 
-    The sum is split into the events of earlier buckets (a running sum over
-    one row per key and bucket) and the events of the probe's own bucket (a
-    window inside that bucket).  With +1 at interval starts and -1 at their
-    ends this counts the intervals open at an instant.
+    * ``lookbacks`` maps an output column to ``(event weight column, length)``:
+      the sum of that weight over events with time in ``[t - length, t)``.
+      Each length must be at most ``bucket_width``.
+    * ``running`` maps an output column to an event weight column: the sum
+      over events with time at or before ``t``.  With +1 at interval starts
+      and -1 at their ends it counts the intervals open at ``t``.
+
+    One shuffle on ``(key, bucket)`` carries probes and events together;
+    running totals add a per-key window over bucket summaries.
     """
     keys = list(keys)
-    ev = events.select(
-        *keys, "t", F.col(weight).cast("long").alias("_w"), time_bucket(F.col("t"), bucket_width).alias(_B)
-    )
-    pr = probes.select(*keys, "t").distinct().withColumn(_B, time_bucket(F.col("t"), bucket_width))
-
-    per_bucket = (
-        ev.groupBy(*keys, _B)
-        .agg(F.sum("_w").alias("_bw"))
-        .unionByName(pr.select(*keys, _B).distinct().withColumn("_bw", F.lit(0).cast("long")))
-        .groupBy(*keys, _B)
-        .agg(F.sum("_bw").alias("_bw"))
+    lookbacks = dict(lookbacks or {})
+    running = dict(running or {})
+    if any(length > bucket_width for _, length in lookbacks.values()):
+        raise ValueError("look-back windows must not exceed the bucket width")
+    if {w for w, _ in lookbacks.values()} & set(running.values()):
+        raise ValueError("a weight column cannot serve both look-backs and running totals")
+    outputs = [*lookbacks, *running]
+    look_w = sorted({w for w, _ in lookbacks.values()})
+    run_w = sorted(set(running.values()))
+
+    ok = _valid(keys, probe_time)
+    pr = probes.where(ok).withColumns(
+        {_T: epoch_micros(probe_time), _PROBE: F.lit(True)}
     )
-    earlier = per_bucket.select(
+    pr = pr.withColumn(_B, time_bucket(F.col(_T), bucket_width))
+
+    ev = events.where(_valid(keys, event_time)).select(
         *keys,
-        _B,
-        F.coalesce(
-            F.sum("_bw").over(
-                Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_before"),
+        epoch_micros(event_time).alias(_T),
+        *[F.col(w).cast("long").alias(f"_w_{w}") for w in sorted(set(look_w) | set(run_w))],
     )
-    inside = (
-        ev.withColumn(_P, F.lit(False))
-        .unionByName(pr.withColumn("_w", F.lit(0).cast("long")).withColumn(_P, F.lit(True)))
-        .select(
-            *keys,
-            "t",
-            _B,
-            _P,
-            F.sum("_w")
-            .over(Window.partitionBy(*keys, _B).orderBy("t").rangeBetween(Window.unboundedPreceding, 0))
-            .alias("_within"),
+    own = ev.withColumn(_B, time_bucket(F.col(_T), bucket_width))
+    parts = [own]
+    if look_w:
+        # Copies in the next bucket serve look-backs that reach back across
+        # the bucket start; they carry no running weight.
+        nxt = own.withColumn(_B, F.col(_B) + 1)
+        for w in run_w:
+            if w not in look_w:
+                nxt = nxt.withColumn(f"_w_{w}", F.lit(0).cast("long"))
+        parts.append(nxt)
+    stacked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    stacked = stacked.withColumn(_PROBE, F.lit(False))
+    u = _union_with_probes(pr, stacked)
+
+    win = Window.partitionBy(*keys, _B).orderBy(_T)
+    cols = {}
+    for out, (w, length) in lookbacks.items():
+        cols[out] = F.coalesce(F.sum(f"_w_{w}").over(win.rangeBetween(-int(length), -1)), F.lit(0))
+    whole = Window.partitionBy(*keys, _B)
+    for out, w in running.items():
+        cols[f"_in_{out}"] = F.coalesce(
+            F.sum(f"_w_{w}").over(win.rangeBetween(Window.unboundedPreceding, 0)), F.lit(0)
         )
-        .where(F.col(_P))
-    )
-    return inside.join(earlier, [*keys, _B], "inner").select(
-        *keys, "t", (F.col("_within") + F.col("_before")).cast("long").alias(output)
-    )
+        cols[f"_tot_{out}"] = F.coalesce(F.sum(f"_w_{w}").over(whole), F.lit(0))
+    windowed = u.withColumns(cols)
+
+    result = windowed.where(F.col(_PROBE))
+    if running:
+        per_bucket = windowed.select(*keys, _B, *[f"_tot_{o}" for o in running]).distinct()
+        earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+        before = per_bucket.select(
+            *keys, _B, *[F.coalesce(F.sum(f"_tot_{o}").over(earlier), F.lit(0)).alias(f"_pre_{o}") for o in running]
+        )
+        result = result.join(before, [*keys, _B], "left")
+        result = result.withColumns(
+            {o: F.col(f"_in_{o}") + F.coalesce(F.col(f"_pre_{o}"), F.lit(0)) for o in running}
+        )
+    result = result.withColumns({o: F.col(o).cast("long") for o in outputs})
+    result = result.select(*probes.columns, *outputs)
+
+    missing = probes.where(~ok).withColumns({o: F.lit(0).cast("long") for o in outputs})
+    return result.unionByName(missing)
 
 
-def next_event_after(
+def attach_next_event(
     probes: DataFrame,
     events: DataFrame,
     keys: Sequence[str],
+    probe_time: str,
+    event_time: str,
+    output: str,
     bucket_width: int,
-    output: str = "next_t",
 ) -> DataFrame:
-    """Earliest event time strictly after each probe time (forward as-of).
+    """Add the earliest event time strictly after each probe's time (forward as-of).
 
     Unlike ``lead()``, this looks at events only, so probes that are not
-    themselves candidates (planned or long stays) still find the next
-    qualifying event, and an event at the probe instant does not qualify.
-    NULL when no later event exists.
+    themselves events still find the next qualifying one, and an event at the
+    probe's own instant does not qualify.  NULL when no later event exists.
+    The result keeps the event time's type.
     """
     keys = list(keys)
-    ev = events.select(*keys, "t", time_bucket(F.col("t"), bucket_width).alias(_B))
-    pr = probes.select(*keys, "t").distinct().withColumn(_B, time_bucket(F.col("t"), bucket_width))
-
-    per_bucket = (
-        ev.groupBy(*keys, _B)
-        .agg(F.min("t").alias("_bmin"))
-        .unionByName(pr.select(*keys, _B).distinct().withColumn("_bmin", F.lit(None).cast("long")))
-        .groupBy(*keys, _B)
-        .agg(F.min("_bmin").alias("_bmin"))
+    ok = _valid(keys, probe_time)
+    pr = probes.where(ok).withColumns({_T: epoch_micros(probe_time), _PROBE: F.lit(True)})
+    pr = pr.withColumn(_B, time_bucket(F.col(_T), bucket_width))
+    ev = events.where(_valid(keys, event_time)).select(
+        *keys, epoch_micros(event_time).alias(_T), F.lit(False).alias(_PROBE)
     )
+    ev = ev.withColumns({_B: time_bucket(F.col(_T), bucket_width), "_e": F.col(_T)})
+    u = _union_with_probes(pr, ev)
+
+    win = Window.partitionBy(*keys, _B).orderBy(_T)
+    windowed = u.withColumns(
+        {
+            "_within": F.min("_e").over(win.rangeBetween(1, Window.unboundedFollowing)),
+            "_bmin": F.min("_e").over(Window.partitionBy(*keys, _B)),
+        }
+    )
+    per_bucket = windowed.select(*keys, _B, "_bmin").distinct()
     later = per_bucket.select(
         *keys,
         _B,
@@ -170,20 +182,12 @@ def next_event_after(
         .over(Window.partitionBy(*keys).orderBy(_B).rowsBetween(1, Window.unboundedFollowing))
         .alias("_later"),
     )
-    inside = (
-        ev.withColumn("_e", F.col("t")).withColumn(_P, F.lit(False))
-        .unionByName(pr.withColumn("_e", F.lit(None).cast("long")).withColumn(_P, F.lit(True)))
-        .select(
-            *keys,
-            "t",
-            _B,
-            _P,
-            F.min("_e")
-            .over(Window.partitionBy(*keys, _B).orderBy("t").rangeBetween(1, Window.unboundedFollowing))
-            .alias("_within"),
-        )
-        .where(F.col(_P))
-    )
-    return inside.join(later, [*keys, _B], "inner").select(
-        *keys, "t", F.coalesce("_within", "_later").alias(output)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    result = (
+        windowed.where(F.col(_PROBE))
+        .join(later, [*keys, _B], "left")
+        .withColumn(output, F.timestamp_add("MICROSECOND", F.coalesce("_within", "_later"), epoch))
+        .select(*probes.columns, output)
     )
+    missing = probes.where(~ok).withColumn(output, F.lit(None).cast("timestamp_ntz"))
+    return result.unionByName(missing)

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark.config import DAY_MICROS, DEFAULT, Settings
-from carespark.functions.calendar import epoch_micros, year_difference
-from carespark.operators.temporal import lookback_sums, running_totals
+from carespark.functions.calendar import year_difference
+from carespark.operators.temporal import attach_window_sums
 from carespark.plans.stays import STAY_COLUMNS, unplanned_acute
 from carespark.sources.code_lists import CONDITION_GROUPS
 
@@ -94,87 +94,70 @@ def age_at_admit(index: DataFrame) -> DataFrame:
     )
 
 
-def _admission_probes(index: DataFrame) -> DataFrame:
-    return index.where(F.col("patient_id").isNotNull()).select(
-        "patient_id", epoch_micros("admitted_at").alias("t")
-    )
-
-
-def admission_history(
+def with_admission_history(
     index: DataFrame,
     stays: DataFrame,
     encounters: DataFrame,
     medications: DataFrame,
     settings: Settings = DEFAULT,
 ) -> DataFrame:
-    """Per distinct (patient_id, admission instant ``t``): the three history counts.
+    """Index rows with three counts of the patient's history at admission ``t``.
 
-    * prior inpatient admissions in ``[t - 365 days, t)``, every stay row counted;
-    * emergency encounters started in ``[t - 180 days, t)``;
-    * medication records open at ``t``: started at or before, stopped after.
+    * ``prior_inpatient_365d``: stays (every row, planned and long ones too)
+      admitted in ``[t - 365 days, t)``;
+    * ``ed_visits_180d``: emergency encounters started in ``[t - 180 days, t)``;
+    * ``active_medications_at_admit``: medication records started at or
+      before ``t`` and not stopped by ``t``; records stopping at or before
+      their start never count.
+
+    All three come from one bucketed window pass over the patient's events.
     """
-    probes = _admission_probes(index)
-    inpatient = stays.where(F.col("patient_id").isNotNull()).select(
+    inpatient = stays.select(
         "patient_id",
-        epoch_micros("admitted_at").alias("t"),
+        F.col("admitted_at").alias("t"),
         F.lit(1).alias("w_inpatient"),
         F.lit(0).alias("w_emergency"),
+        F.lit(0).alias("w_medication"),
     )
-    emergency = encounters.where(
-        (F.col("encounter_class") == "emergency")
-        & F.col("patient_id").isNotNull()
-        & F.col("started_at").isNotNull()
-    ).select(
+    emergency = encounters.where(F.col("encounter_class") == "emergency").select(
         "patient_id",
-        epoch_micros("started_at").alias("t"),
+        F.col("started_at").alias("t"),
         F.lit(0).alias("w_inpatient"),
         F.lit(1).alias("w_emergency"),
-    )
-    lookbacks = lookback_sums(
-        probes,
-        inpatient.unionByName(emergency),
-        ["patient_id"],
-        {
-            "prior_inpatient_365d": ("w_inpatient", settings.inpatient_lookback_days * DAY_MICROS),
-            "ed_visits_180d": ("w_emergency", settings.emergency_lookback_days * DAY_MICROS),
-        },
+        F.lit(0).alias("w_medication"),
     )
     valid = medications.where(
-        F.col("patient_id").isNotNull()
-        & F.col("started_at").isNotNull()
-        & (F.col("stopped_at").isNull() | (F.col("stopped_at") > F.col("started_at")))
+        F.col("stopped_at").isNull() | (F.col("stopped_at") > F.col("started_at"))
+    )
+    starts = valid.select(
+        "patient_id",
+        F.col("started_at").alias("t"),
+        F.lit(0).alias("w_inpatient"),
+        F.lit(0).alias("w_emergency"),
+        F.lit(1).alias("w_medication"),
     )
-    starts = valid.select("patient_id", epoch_micros("started_at").alias("t"), F.lit(1).alias("w"))
     stops = valid.where(F.col("stopped_at").isNotNull()).select(
-        "patient_id", epoch_micros("stopped_at").alias("t"), F.lit(-1).alias("w")
+        "patient_id",
+        F.col("stopped_at").alias("t"),
+        F.lit(0).alias("w_inpatient"),
+        F.lit(0).alias("w_emergency"),
+        F.lit(-1).alias("w_medication"),
     )
-    open_meds = running_totals(
-        probes,
-        starts.unionByName(stops),
+    events = inpatient.unionByName(emergency).unionByName(starts).unionByName(stops)
+    longest = max(settings.inpatient_lookback_days, settings.emergency_lookback_days)
+    return attach_window_sums(
+        index,
+        events,
         ["patient_id"],
-        "w",
-        settings.time_bucket_days * DAY_MICROS,
-        "active_medications_at_admit",
-    )
-    return lookbacks.join(open_meds, ["patient_id", "t"], "full")
-
-
-def with_admission_history(
-    index: DataFrame,
-    stays: DataFrame,
-    encounters: DataFrame,
-    medications: DataFrame,
-    settings: Settings = DEFAULT,
-) -> DataFrame:
-    history = admission_history(index, stays, encounters, medications, settings).withColumnRenamed(
-        "t", "_admit_t"
-    )
-    out = index.withColumn("_admit_t", epoch_micros("admitted_at")).join(
-        history, ["patient_id", "_admit_t"], "left"
+        probe_time="admitted_at",
+        event_time="t",
+        bucket_width=longest * DAY_MICROS,
+        lookbacks={
+            "prior_inpatient_365d": ("w_inpatient", settings.inpatient_lookback_days * DAY_MICROS),
+            "ed_visits_180d": ("w_emergency", settings.emergency_lookback_days * DAY_MICROS),
+        },
+        running={"active_medications_at_admit": "w_medication"},
     )
-    for c in ("prior_inpatient_365d", "ed_visits_180d", "active_medications_at_admit"):
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("long"))
-    return out.drop("_admit_t")
 
 
 def onset_by_group(onsets: DataFrame) -> DataFrame:

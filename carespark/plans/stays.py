@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespark.config import DAY_MICROS, DEFAULT, Settings
-from carespark.functions.calendar import epoch_micros, from_epoch_micros, hour_boundaries
-from carespark.operators.temporal import next_event_after
+from carespark.functions.calendar import hour_boundaries
+from carespark.operators.temporal import attach_next_event
 from carespark.sources.code_lists import (
     CHRONIC_CONDITION_CODES,
     planned_procedure_code_values,
@@ -103,20 +103,15 @@ def next_unplanned_admission(stays: DataFrame, settings: Settings = DEFAULT) ->
     are discharges, and the match is the smallest candidate time strictly
     after the probe, with no upper bound.
     """
-    keyed = F.col("patient_id").isNotNull()
-    candidates = unplanned_acute(stays).where(keyed).select(
-        "patient_id", epoch_micros("admitted_at").alias("t")
-    )
-    probes = stays.where(keyed & F.col("discharged_at").isNotNull()).select(
-        "patient_id", epoch_micros("discharged_at").alias("t")
-    )
-    nxt = next_event_after(
-        probes, candidates, ["patient_id"], settings.time_bucket_days * DAY_MICROS, "_next_t"
-    ).withColumnRenamed("t", "_discharge_t")
-    return (
-        stays.withColumn("_discharge_t", epoch_micros("discharged_at"))
-        .join(nxt, ["patient_id", "_discharge_t"], "left")
-        .select(*STAY_COLUMNS, from_epoch_micros("_next_t").alias("next_unplanned_admitted_at"))
+    candidates = unplanned_acute(stays).select("patient_id", "admitted_at")
+    return attach_next_event(
+        stays.select(*STAY_COLUMNS),
+        candidates,
+        ["patient_id"],
+        probe_time="discharged_at",
+        event_time="admitted_at",
+        output="next_unplanned_admitted_at",
+        bucket_width=settings.time_bucket_days * DAY_MICROS,
     )
 
 
