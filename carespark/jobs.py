@@ -26,9 +26,17 @@ from carespark.sources.export import Export
 from carespark.sources.warehouse import Warehouse, new_build_id
 
 
-def relations(spark: SparkSession, export_dir: str, settings: Settings = DEFAULT) -> Relations:
-    """Lazy relations over the raw tables of an export directory."""
-    return Relations(Export(spark, export_dir).table, settings)
+def relations(
+    spark: SparkSession, export_dir: str, settings: Settings = DEFAULT, stored: bool = False
+) -> Relations:
+    """Lazy relations over the raw tables of an export directory.
+
+    With ``stored`` the intermediate tables and the readmission mart are
+    written to the warehouse's work area as they are first needed and read
+    back, which keeps the plans of later relations short.
+    """
+    store = Warehouse(spark).snapshot if stored else None
+    return Relations(Export(spark, export_dir).table, settings, store=store)
 
 
 # Typed staging ------------------------------------------------------------
@@ -108,7 +116,8 @@ def comorbidity_flags(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def mart_readmissions(spark: SparkSession, export_dir: str) -> DataFrame:
     """Build the readmission mart and replace its published table; returns the stored rows."""
-    path = Warehouse(spark).replace_table("marts", "mart_readmissions", relations(spark, export_dir).mart_readmissions)
+    mart = relations(spark, export_dir, stored=True).mart_readmissions
+    path = Warehouse(spark).replace_table("marts", "mart_readmissions", mart)
     return spark.read.parquet(path)
 
 
@@ -148,7 +157,7 @@ def latest_bp(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def readmission_30d_unplanned(spark: SparkSession, export_dir: str) -> DataFrame:
-    return relations(spark, export_dir).readmission_30d_unplanned
+    return relations(spark, export_dir, stored=True).readmission_30d_unplanned
 
 
 def ed_visits_per_1000_patients(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -171,7 +180,7 @@ def bp_control_lt140_90(spark: SparkSession, export_dir: str) -> DataFrame:
 
 def mart_quality_measures(spark: SparkSession, export_dir: str) -> DataFrame:
     """Build the measures mart and replace its published table; returns the stored rows."""
-    measures = relations(spark, export_dir).mart_quality_measures
+    measures = relations(spark, export_dir, stored=True).mart_quality_measures
     path = Warehouse(spark).replace_table("marts", "mart_quality_measures", measures)
     return spark.read.parquet(path)
 
@@ -180,7 +189,7 @@ def mart_quality_measures(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
-    r = relations(spark, export_dir)
+    r = relations(spark, export_dir, stored=True)
     return {
         "stg_patients": r.stg_patients,
         "stg_encounters": r.stg_encounters,
@@ -209,15 +218,15 @@ def check_accepted_values(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def check_measure_grain(spark: SparkSession, export_dir: str) -> DataFrame:
-    return Q.check_measure_grain(relations(spark, export_dir).mart_quality_measures)
+    return Q.check_measure_grain(relations(spark, export_dir, stored=True).mart_quality_measures)
 
 
 def check_numerator_bound(spark: SparkSession, export_dir: str) -> DataFrame:
-    return Q.check_numerator_bound(relations(spark, export_dir).mart_quality_measures)
+    return Q.check_numerator_bound(relations(spark, export_dir, stored=True).mart_quality_measures)
 
 
 def check_readmission_window(spark: SparkSession, export_dir: str) -> DataFrame:
-    r = relations(spark, export_dir)
+    r = relations(spark, export_dir, stored=True)
     return Q.check_readmission_window(r.mart_readmissions, r.int_inpatient_stays)
 
 
@@ -302,11 +311,11 @@ def _stored_mart(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def risk_features(spark: SparkSession, export_dir: str) -> DataFrame:
-    return RK.risk_features(relations(spark, export_dir).mart_readmissions)
+    return RK.risk_features(relations(spark, export_dir, stored=True).mart_readmissions)
 
 
 def risk_cohort_summary(spark: SparkSession, export_dir: str) -> DataFrame:
-    return RK.risk_cohort_summary(RK.risk_features(relations(spark, export_dir).mart_readmissions))
+    return RK.risk_cohort_summary(RK.risk_features(relations(spark, export_dir, stored=True).mart_readmissions))
 
 
 def stratified_group_folds(spark: SparkSession, export_dir: str) -> DataFrame:

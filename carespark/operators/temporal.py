@@ -87,28 +87,37 @@ def attach_window_sums(
     run_w = sorted(set(running.values()))
 
     ok = _valid(keys, probe_time)
-    pr = probes.where(ok).withColumns(
-        {_T: epoch_micros(probe_time), _PROBE: F.lit(True)}
+    t = epoch_micros(probe_time)
+    pr = probes.where(ok).select(
+        "*", t.alias(_T), time_bucket(t, bucket_width).alias(_B), F.lit(True).alias(_PROBE)
     )
-    pr = pr.withColumn(_B, time_bucket(F.col(_T), bucket_width))
 
-    ev = events.where(_valid(keys, event_time)).select(
+    te = epoch_micros(event_time)
+    weights = sorted(set(look_w) | set(run_w))
+    ev = events.where(_valid(keys, event_time))
+    own = ev.select(
         *keys,
-        epoch_micros(event_time).alias(_T),
-        *[F.col(w).cast("long").alias(f"_w_{w}") for w in sorted(set(look_w) | set(run_w))],
+        te.alias(_T),
+        time_bucket(te, bucket_width).alias(_B),
+        F.lit(False).alias(_PROBE),
+        *[F.col(w).cast("long").alias(f"_w_{w}") for w in weights],
     )
-    own = ev.withColumn(_B, time_bucket(F.col(_T), bucket_width))
-    parts = [own]
+    stacked = own
     if look_w:
         # Copies in the next bucket serve look-backs that reach back across
         # the bucket start; they carry no running weight.
-        nxt = own.withColumn(_B, F.col(_B) + 1)
-        for w in run_w:
-            if w not in look_w:
-                nxt = nxt.withColumn(f"_w_{w}", F.lit(0).cast("long"))
-        parts.append(nxt)
-    stacked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    stacked = stacked.withColumn(_PROBE, F.lit(False))
+        stacked = own.unionByName(
+            ev.select(
+                *keys,
+                te.alias(_T),
+                (time_bucket(te, bucket_width) + 1).alias(_B),
+                F.lit(False).alias(_PROBE),
+                *[
+                    (F.col(w).cast("long") if w in look_w else F.lit(0).cast("long")).alias(f"_w_{w}")
+                    for w in weights
+                ],
+            )
+        )
     u = _union_with_probes(pr, stacked)
 
     win = Window.partitionBy(*keys, _B).orderBy(_T)
@@ -159,12 +168,18 @@ def attach_next_event(
     """
     keys = list(keys)
     ok = _valid(keys, probe_time)
-    pr = probes.where(ok).withColumns({_T: epoch_micros(probe_time), _PROBE: F.lit(True)})
-    pr = pr.withColumn(_B, time_bucket(F.col(_T), bucket_width))
+    t = epoch_micros(probe_time)
+    pr = probes.where(ok).select(
+        "*", t.alias(_T), time_bucket(t, bucket_width).alias(_B), F.lit(True).alias(_PROBE)
+    )
+    te = epoch_micros(event_time)
     ev = events.where(_valid(keys, event_time)).select(
-        *keys, epoch_micros(event_time).alias(_T), F.lit(False).alias(_PROBE)
+        *keys,
+        te.alias(_T),
+        time_bucket(te, bucket_width).alias(_B),
+        F.lit(False).alias(_PROBE),
+        te.alias("_e"),
     )
-    ev = ev.withColumns({_B: time_bucket(F.col(_T), bucket_width), "_e": F.col(_T)})
     u = _union_with_probes(pr, ev)
 
     win = Window.partitionBy(*keys, _B).orderBy(_T)

@@ -35,10 +35,15 @@ class Relations:
         raw: Mapping[str, DataFrame] | Callable[[str], DataFrame],
         settings: Settings = DEFAULT,
         overrides: Mapping[str, DataFrame] | None = None,
+        store: Callable[[DataFrame, str], DataFrame] | None = None,
     ):
+        """``store``, when given, writes each intermediate table and the
+        readmission mart once and returns them read back, so every later
+        relation starts from stored rows rather than from the full lineage."""
         self._raw = raw
         self.settings = settings
         self._overrides = dict(overrides or {})
+        self._store = store
 
     def raw(self, name: str) -> DataFrame:
         return self._raw(name) if callable(self._raw) else self._raw[name]
@@ -46,6 +51,12 @@ class Relations:
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return self._overrides[name] if name in self._overrides else build()
 
+    def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name in self._overrides:
+            return self._overrides[name]
+        df = build()
+        return self._store(df, name) if self._store else df
+
     # staging
     @cached_property
     def stg_patients(self) -> DataFrame:
@@ -86,13 +97,13 @@ class Relations:
     @cached_property
     def int_inpatient_stays(self) -> DataFrame:
         """Stays with their next unplanned admission (the stored intermediate)."""
-        return self._get(
+        return self._stored(
             "int_inpatient_stays", lambda: T.next_unplanned_admission(self.inpatient_stays, self.settings)
         )
 
     @cached_property
     def int_patient_chronic_conditions(self) -> DataFrame:
-        return self._get(
+        return self._stored(
             "int_patient_chronic_conditions", lambda: T.chronic_condition_onset(self.stg_conditions)
         )
 
@@ -106,7 +117,7 @@ class Relations:
 
     @cached_property
     def mart_readmissions(self) -> DataFrame:
-        return self._get(
+        return self._stored(
             "mart_readmissions",
             lambda: R.mart_readmissions(
                 *self.history_args(), self.int_patient_chronic_conditions, self.settings

@@ -170,12 +170,22 @@ def onset_by_group(onsets: DataFrame) -> DataFrame:
     )
 
 
-def with_comorbidity_flags(index: DataFrame, onsets: DataFrame) -> DataFrame:
-    out = index.join(onset_by_group(onsets), "patient_id", "left")
+def comorbidity_columns(onset_prefix: str = "_onset_") -> list:
     admit_date = F.to_date("admitted_at")
-    for g in CONDITION_GROUPS:
-        out = out.withColumn(f"has_{g}", F.coalesce(F.col(f"_onset_{g}") <= admit_date, F.lit(False)))
-    return out.drop(*[f"_onset_{g}" for g in CONDITION_GROUPS])
+    return [
+        F.coalesce(F.col(f"{onset_prefix}{g}") <= admit_date, F.lit(False)).alias(f"has_{g}")
+        for g in CONDITION_GROUPS
+    ]
+
+
+def with_comorbidity_flags(index: DataFrame, onsets: DataFrame) -> DataFrame:
+    """Index rows plus six never-NULL flags: group onset on or before the admission date.
+
+    Onsets are pivoted to one row per patient (at most six dates), so the
+    join adds columns without multiplying rows.
+    """
+    joined = index.join(onset_by_group(onsets), "patient_id", "left")
+    return joined.select(*index.columns, *comorbidity_columns())
 
 
 def prior_inpatient_365d(index, stays, encounters, medications, settings: Settings = DEFAULT) -> DataFrame:
@@ -213,9 +223,22 @@ def mart_readmissions(
     settings: Settings = DEFAULT,
 ) -> DataFrame:
     """One row per index stay: outcome plus features known at admission."""
-    out = with_admission_history(index, stays, encounters, medications, settings)
-    out = with_comorbidity_flags(out, onsets)
-    out = out.withColumn("discharge_year", F.year("discharged_at").cast("long"))
-    out = out.withColumn("age_at_admit", year_difference("birth_date", "admitted_at"))
-    out = out.withColumn("readmitted_30d", readmitted_within(settings))
-    return out.select(*MART_COLUMNS)
+    history = with_admission_history(index, stays, encounters, medications, settings)
+    out = history.join(onset_by_group(onsets), "patient_id", "left")
+    derived = {
+        "discharge_year": F.year("discharged_at").cast("long"),
+        "age_at_admit": year_difference("birth_date", "admitted_at"),
+        "readmitted_30d": readmitted_within(settings),
+    }
+    columns = []
+    for name in MART_COLUMNS:
+        if name in derived:
+            columns.append(derived[name].alias(name))
+        elif name.startswith("has_"):
+            group = name[len("has_"):]
+            columns.append(
+                F.coalesce(F.col(f"_onset_{group}") <= F.to_date("admitted_at"), F.lit(False)).alias(name)
+            )
+        else:
+            columns.append(F.col(name))
+    return out.select(*columns)
