@@ -32,9 +32,12 @@ def _year(c: str) -> Column:
     return F.year(c).cast("int")
 
 
-def measurement_years(encounters: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def measurement_years(
+    encounters: DataFrame, settings: Settings = DEFAULT, encounter_ends: DataFrame | None = None
+) -> DataFrame:
     """Encounter start years from the first measurement year to the year before the data end."""
-    last = encounters.agg((F.year(F.max("ended_at")) - 1).alias("_last_year"))
+    ends = encounters if encounter_ends is None else encounter_ends
+    last = ends.agg((F.year(F.max("ended_at")) - 1).alias("_last_year"))
     return (
         encounters.select(_year("started_at").alias("measurement_year"))
         .distinct()

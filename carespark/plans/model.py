@@ -108,9 +108,14 @@ class Relations:
         )
 
     # readmission mart
+    @cached_property
+    def encounter_ends(self) -> DataFrame:
+        """Encounter ends that define the data end (all encounters unless overridden)."""
+        return self._get("encounter_ends", lambda: self.stg_encounters.select("ended_at"))
+
     @cached_property
     def index_stays(self) -> DataFrame:
-        return R.index_stays(self.int_inpatient_stays, self.stg_patients, self.stg_encounters, self.settings)
+        return R.index_stays(self.int_inpatient_stays, self.stg_patients, self.encounter_ends, self.settings)
 
     def history_args(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         return (self.index_stays, self.int_inpatient_stays, self.stg_encounters, self.stg_medications)
@@ -127,7 +132,7 @@ class Relations:
     # quality measures
     @cached_property
     def measurement_years(self) -> DataFrame:
-        return M.measurement_years(self.stg_encounters, self.settings)
+        return M.measurement_years(self.stg_encounters, self.settings, self.encounter_ends)
 
     @cached_property
     def active_patients(self) -> DataFrame:
