@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carespark.config import DEFAULT, Settings
 from carespark.plans import approx as AP
 from carespark.plans import build as B
+from carespark.plans import chains as CH
 from carespark.plans import quality as Q
 from carespark.plans import readmissions as R
 from carespark.plans import metrics as MT
@@ -439,3 +440,10 @@ def report_export(spark: SparkSession, export_dir: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, export_dir: str) -> DataFrame:
     """Load, build, reconcile and model; one row per stage with its outcome."""
     return PL.run_pipeline(spark, export_dir).frame(spark)
+
+
+def readmission_chains(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Chains of unplanned acute stays linked by 30-day readmissions."""
+    warehouse = Warehouse(spark)
+    stays = relations(spark, export_dir, stored=True).int_inpatient_stays
+    return CH.readmission_chains(stays, warehouse.snapshot)
