@@ -14,9 +14,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -80,6 +82,10 @@ def ed_visit_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+# The state function runs in Python workers; shipping this module by value
+# means workers need only pandas, not an installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 BP_STATE_SCHEMA = (
     "best_at timestamp_ntz, best_systolic double, best_diastolic double, "
     "pending_at array<timestamp_ntz>, pending_systolic array<double>, pending_diastolic array<double>"
