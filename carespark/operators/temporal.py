@@ -124,17 +124,21 @@ def attach_window_sums(
     cols = {}
     for out, (w, length) in lookbacks.items():
         cols[out] = F.coalesce(F.sum(f"_w_{w}").over(win.rangeBetween(-int(length), -1)), F.lit(0))
-    whole = Window.partitionBy(*keys, _B)
     for out, w in running.items():
         cols[f"_in_{out}"] = F.coalesce(
             F.sum(f"_w_{w}").over(win.rangeBetween(Window.unboundedPreceding, 0)), F.lit(0)
         )
-        cols[f"_tot_{out}"] = F.coalesce(F.sum(f"_w_{w}").over(whole), F.lit(0))
-    windowed = u.withColumns(cols)
-
-    result = windowed.where(F.col(_PROBE))
+    result = u.withColumns(cols).where(F.col(_PROBE))
     if running:
-        per_bucket = windowed.select(*keys, _B, *[f"_tot_{o}" for o in running]).distinct()
+        # Totals of earlier buckets: one row per key and bucket, taken from
+        # the events in their own bucket plus the buckets that hold probes.
+        totals = own.groupBy(*keys, _B).agg(*[F.sum(f"_w_{w}").alias(f"_tot_{o}") for o, w in running.items()])
+        probe_buckets = pr.select(*keys, _B).distinct().select(
+            *keys, _B, *[F.lit(0).cast("long").alias(f"_tot_{o}") for o in running]
+        )
+        per_bucket = totals.unionByName(probe_buckets).groupBy(*keys, _B).agg(
+            *[F.sum(f"_tot_{o}").alias(f"_tot_{o}") for o in running]
+        )
         earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
         before = per_bucket.select(
             *keys, _B, *[F.coalesce(F.sum(f"_tot_{o}").over(earlier), F.lit(0)).alias(f"_pre_{o}") for o in running]
@@ -183,13 +187,16 @@ def attach_next_event(
     u = _union_with_probes(pr, ev)
 
     win = Window.partitionBy(*keys, _B).orderBy(_T)
-    windowed = u.withColumns(
-        {
-            "_within": F.min("_e").over(win.rangeBetween(1, Window.unboundedFollowing)),
-            "_bmin": F.min("_e").over(Window.partitionBy(*keys, _B)),
-        }
+    within = u.withColumn("_within", F.min("_e").over(win.rangeBetween(1, Window.unboundedFollowing)))
+    # Earliest event of every later bucket: one row per key and bucket, taken
+    # from the events plus the buckets that hold probes.
+    per_bucket = (
+        ev.groupBy(*keys, _B)
+        .agg(F.min(_T).alias("_bmin"))
+        .unionByName(pr.select(*keys, _B).distinct().withColumn("_bmin", F.lit(None).cast("long")))
+        .groupBy(*keys, _B)
+        .agg(F.min("_bmin").alias("_bmin"))
     )
-    per_bucket = windowed.select(*keys, _B, "_bmin").distinct()
     later = per_bucket.select(
         *keys,
         _B,
@@ -199,7 +206,7 @@ def attach_next_event(
     )
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     result = (
-        windowed.where(F.col(_PROBE))
+        within.where(F.col(_PROBE))
         .join(later, [*keys, _B], "left")
         .withColumn(output, F.timestamp_add("MICROSECOND", F.coalesce("_within", "_later"), epoch))
         .select(*probes.columns, output)
