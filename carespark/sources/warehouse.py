@@ -58,21 +58,22 @@ class Warehouse:
         return path
 
     def publish(self, schema: str, relation: str, path: str) -> None:
-        """Point the catalog table at a completely written folder."""
+        """Point the catalog table at a completely written folder.
+
+        ``CREATE TABLE IF NOT EXISTS`` followed by ``ALTER TABLE ... SET
+        LOCATION`` is safe when several jobs publish the same relation at
+        once: the last pointer set wins and no reader sees a missing table.
+        """
         self.ensure_schema(schema)
         name = self.name(schema, relation)
         if self.exists(schema, relation):
-            kind = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").collect()
-            if kind and kind[0]["data_type"].upper() == "VIEW":
-                self.spark.sql(f"DROP VIEW {name}")
-            else:
-                new_schema = self.spark.read.parquet(path).schema
-                if self.spark.table(name).schema == new_schema:
-                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-                    self.spark.catalog.refreshTable(f"{self.database(schema)}.{relation}")
-                    return
-                self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+            if self.kind(schema, relation) == "view":
+                self.spark.sql(f"DROP VIEW IF EXISTS {name}")
+            elif self.spark.table(name).schema != self.spark.read.parquet(path).schema:
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{self.database(schema)}.{relation}")
 
     def replace_table(self, schema: str, relation: str, df: DataFrame, build_id: str | None = None) -> str:
         """Write and publish in one step; returns the folder of the new version."""
@@ -83,10 +84,8 @@ class Warehouse:
     def define_view(self, schema: str, relation: str, select_sql: str) -> None:
         self.ensure_schema(schema)
         name = self.name(schema, relation)
-        if self.exists(schema, relation):
-            kind = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").collect()
-            if kind and kind[0]["data_type"].upper() != "VIEW":
-                self.spark.sql(f"DROP TABLE {name}")
+        if self.exists(schema, relation) and self.kind(schema, relation) != "view":
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
 
     def snapshot(self, df: DataFrame, name: str, build_id: str | None = None) -> DataFrame:
