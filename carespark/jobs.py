@@ -292,6 +292,12 @@ def raw_csv_ingest(spark: SparkSession, export_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table string, raw_rows bigint")
 
 
+def raw_row_counts(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Load the export, then count each published raw table by name."""
+    warehouse, _, _ = _loaded(spark, export_dir)
+    return B.raw_row_counts(warehouse)
+
+
 def warehouse_build(spark: SparkSession, export_dir: str) -> DataFrame:
     """Build every layer with its tests; one outcome row per relation."""
     warehouse, _, _ = _loaded(spark, export_dir)

@@ -85,6 +85,19 @@ def ingest_raw(
     )
 
 
+def raw_row_counts(warehouse: Warehouse, tables: Sequence[str] = EXPORT_TABLES) -> DataFrame:
+    """(table, raw_rows) of the published raw tables, read back by name."""
+    return union_all(
+        [
+            warehouse.table("raw", t).agg(F.count(F.lit(1)).alias("raw_rows")).select(
+                F.lit(t).alias("table"), F.col("raw_rows").cast("long")
+            )
+            for t in tables
+            if warehouse.exists("raw", t)
+        ]
+    )
+
+
 def define_staging_views(warehouse: Warehouse) -> None:
     raw = f"`{warehouse.database('raw')}`"
     for name, spec in SPECS.items():
