@@ -1,7 +1,7 @@
-"""Plain-SQL statements of what each relation returns, for testing the jobs.
+"""Plain-SQL statements of the rule behind each relation, for testing the jobs.
 
 Every ``<relation>.sql`` file beside this module is one ``SELECT`` over the
-raw export tables or over other relations by name.  :func:`reference_sql`
+raw export tables or over other relations by name.  :func:`rule_sql`
 inlines the relations it depends on as common table expressions, giving a
 self-contained query that any SQL engine with the raw tables registered as
 views (DuckDB in the tests) can run.  The statements use correlated
@@ -81,7 +81,7 @@ def _order(name: str, seen: list[str]) -> None:
         seen.append(name)
 
 
-def reference_sql(name: str) -> str:
+def rule_sql(name: str) -> str:
     """Self-contained SQL for a relation over the raw tables."""
     if name not in DEPENDENCIES:
         raise KeyError(f"no reference SQL for {name}")
