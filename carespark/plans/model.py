@@ -37,9 +37,9 @@ class Relations:
         overrides: Mapping[str, DataFrame] | None = None,
         store: Callable[[DataFrame, str], DataFrame] | None = None,
     ):
-        """``store``, when given, writes each intermediate table and the
-        readmission mart once and returns them read back, so every later
-        relation starts from stored rows rather than from the full lineage."""
+        """``store``, when given, writes each intermediate table once and
+        returns it read back, so every later relation starts from stored rows
+        rather than from the full lineage."""
         self._raw = raw
         self.settings = settings
         self._overrides = dict(overrides or {})
@@ -122,7 +122,7 @@ class Relations:
 
     @cached_property
     def mart_readmissions(self) -> DataFrame:
-        return self._stored(
+        return self._get(
             "mart_readmissions",
             lambda: R.mart_readmissions(
                 *self.history_args(), self.int_patient_chronic_conditions, self.settings
