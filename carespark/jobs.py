@@ -272,7 +272,7 @@ def quality_gate(spark: SparkSession, export_dir: str) -> DataFrame:
     when the verdict is false.
     """
     warehouse, export, r = _loaded(spark, export_dir)
-    built = B.build_warehouse(warehouse, run_tests=False, publish=False)
+    built = B.build_warehouse(warehouse, run_tests=False, publish=False, count_rows=False)
     staging = {n: warehouse.table("staging", n) for n in B.STAGING}
     stored = dict(staging)
     stored.update({n: spark.read.parquet(path) for n, (_, path) in built.staged.items()})

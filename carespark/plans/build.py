@@ -139,6 +139,7 @@ def build_warehouse(
     run_tests: bool = True,
     publish: bool = True,
     build_id: str | None = None,
+    count_rows: bool = True,
 ) -> BuildResult:
     """Build staging views, intermediate tables and marts from the stored raw tables.
 
@@ -146,6 +147,7 @@ def build_warehouse(
     built and every relation downstream of a failing test is skipped.  With
     ``publish`` the new table versions replace the published ones together
     at the end; otherwise they stay staged (unpublished) in the result.
+    ``count_rows`` adds each relation's row count to the outcome rows.
     """
     spark = warehouse.spark
     result = BuildResult(build_id or new_build_id())
@@ -166,7 +168,7 @@ def build_warehouse(
             failing.add(name)
 
     for name in STAGING:
-        rows = rel[name].count()
+        rows = rel[name].count() if count_rows else None
         record(name, "built", rows, run_relation_tests(name))
 
     for name, layer, _ in BUILT:
@@ -179,7 +181,7 @@ def build_warehouse(
         path = warehouse.stage(layer, name, getattr(model, name), result.build_id)
         result.staged[name] = (layer, path)
         rel[name] = spark.read.parquet(path)
-        record(name, "built", rel[name].count(), run_relation_tests(name))
+        record(name, "built", rel[name].count() if count_rows else None, run_relation_tests(name))
 
     for name, path in store_code_lists(warehouse, result.build_id).items():
         result.staged[name] = ("reference", path)
