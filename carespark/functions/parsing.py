@@ -24,17 +24,26 @@ def blank_to_null_sql(column: str) -> str:
     return f"NULLIF({_q(column)}, '')"
 
 
+def _strict_cast(column: str, target: str) -> str:
+    c = _q(column)
+    return (
+        f"CASE WHEN NULLIF({c}, '') IS NULL THEN CAST(NULL AS {target}) "
+        f"WHEN try_cast({c} AS {target}) IS NOT NULL THEN try_cast({c} AS {target}) "
+        f"ELSE raise_error(concat('malformed {target.lower()} in column {column}: ', {c})) END"
+    )
+
+
 def strict_timestamp_sql(column: str) -> str:
     """Wall-clock timestamp without zone; a trailing zone designator is ignored.
 
-    ANSI casts fail the job on malformed text.
+    Malformed non-empty text fails the job, whether or not ANSI mode is on.
     """
-    return f"CAST(NULLIF({_q(column)}, '') AS TIMESTAMP_NTZ)"
+    return _strict_cast(column, "TIMESTAMP_NTZ")
 
 
 def strict_date_sql(column: str) -> str:
     """Calendar date; malformed non-empty text fails the job."""
-    return f"CAST(NULLIF({_q(column)}, '') AS DATE)"
+    return _strict_cast(column, "DATE")
 
 
 def _strict_number(column: str, pattern: str, target: str) -> str:

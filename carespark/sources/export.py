@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Tables of the export, in load order.
 EXPORT_TABLES: tuple[str, ...] = (
@@ -30,7 +31,10 @@ CLINICAL_TABLES: tuple[str, ...] = EXPORT_TABLES[:7]
 
 
 def _all_text(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c.lower()) for c in df.columns])
+    fields = df.schema.fields
+    if all(isinstance(f.dataType, StringType) and f.name == f.name.lower() for f in fields):
+        return df
+    return df.select(*[F.col(f"`{f.name}`").cast("string").alias(f.name.lower()) for f in fields])
 
 
 def read_csv_table(spark: SparkSession, path: str) -> DataFrame:

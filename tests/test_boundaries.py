@@ -72,3 +72,23 @@ def test_admission_at_discharge_instant_and_open_stays(spark):
     # A stay discharged before its admission is its own next admission.
     assert str(stays["x4"].next_unplanned_admitted_at) == "2020-06-10 00:00:00"
     assert stays["x4"].length_of_stay_days == -1.0
+
+
+def test_malformed_dates_and_amounts_fail_the_job(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from tests.fixtures import PATIENT_COLUMNS, patient
+
+    for bad in ({"birthdate": "1950-13-45"}, {"deathdate": "soon"}):
+        row = {**patient("Z", "1950-01-01", "F"), **bad}
+        rel = Relations({"patients": text_frame(spark, PATIENT_COLUMNS, [row])})
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            rel.stg_patients.collect()
+    row = encounter("z", "A", "wellness", "2020-01-01T00:00:00Z", "", cost="12,5")
+    rel = Relations({"encounters": text_frame(spark, ENCOUNTER_COLUMNS, [row])})
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        rel.stg_encounters.collect()
+    ok = encounter("y", "A", "wellness", "2020-01-01T00:00:00Z", "", cost="87")
+    typed = Relations({"encounters": text_frame(spark, ENCOUNTER_COLUMNS, [ok])}).stg_encounters.first()
+    assert typed.ended_at is None and typed.total_claim_cost == 87.0 and typed.reason_code is None
