@@ -266,7 +266,9 @@ def boosted_estimator(params: BoostingParams = BoostingParams()) -> GBTClassifie
         minInstancesPerNode=params.min_rows_per_leaf,
         seed=params.seed,
         lossType="logistic",
-        cacheNodeIds=True,
+        # Depth-3 trees are cheap to re-traverse; caching node ids per row
+        # costs more per round than it saves.
+        cacheNodeIds=False,
     )
 
 
