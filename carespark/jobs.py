@@ -351,9 +351,15 @@ def boosted_risk_model(spark: SparkSession, export_dir: str) -> DataFrame:
     return _models(spark, export_dir).probabilities("gradient_boosting")
 
 
-def _scores(spark: SparkSession, export_dir: str) -> DataFrame:
+def _scores(spark: SparkSession, export_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Out-of-fold scores, reused from the warehouse when the modelling table is unchanged."""
     warehouse = Warehouse(spark)
-    return warehouse.snapshot(_models(spark, export_dir).out_of_fold_scores(), "out_of_fold_scores")
+    features = warehouse.snapshot(RK.risk_features(_stored_mart(spark, export_dir)), "risk_features")
+    name = "oof_" + RK.content_fingerprint(features, settings, RK.BoostingParams())
+    if warehouse.exists("models", name):
+        return warehouse.table("models", name)
+    scores = RK.RiskModels(features, settings, store=warehouse.snapshot).out_of_fold_scores()
+    return spark.read.parquet(warehouse.replace_table("models", name, scores))
 
 
 def out_of_fold_scores(spark: SparkSession, export_dir: str) -> DataFrame:
@@ -402,7 +408,7 @@ def _model_report(spark: SparkSession, export_dir: str) -> tuple[DataFrame, Data
     warehouse = Warehouse(spark)
     features = warehouse.snapshot(RK.risk_features(_stored_mart(spark, export_dir)), "risk_features")
     models = RK.RiskModels(features, store=warehouse.snapshot)
-    scores = warehouse.snapshot(models.out_of_fold_scores(), "out_of_fold_scores")
+    scores = _scores(spark, export_dir)
     report = RP.risk_model_report(models, features, scores)
     report = spark.createDataFrame(report.collect(), report.schema)
     return report, models.logistic_coefficients()

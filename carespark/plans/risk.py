@@ -108,6 +108,24 @@ def with_folds(features: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return features.join(folds, "patient_id", "left")
 
 
+def content_fingerprint(features: DataFrame, *parameters: object) -> str:
+    """A short key for the modelling table's content and the model parameters.
+
+    Two order-independent sums of per-row hashes plus the row count, so the
+    same rows give the same key however they are partitioned; used to reuse
+    stored out-of-fold scores when nothing they depend on has changed.
+    """
+    row = F.struct("encounter_id", "patient_id", "features", "label")
+    stats = features.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.pmod(F.xxhash64(row), F.lit(2_147_483_647))).alias("a"),
+        F.sum(F.pmod(F.hash(row), F.lit(2_147_483_629))).alias("b"),
+    ).first()
+    text = f"{stats['n']}-{stats['a']}-{stats['b']}-{parameters!r}"
+    digest = features.sparkSession.range(1).select(F.sha2(F.lit(text), 256).alias("d")).first()["d"]
+    return digest[:24]
+
+
 def complete_rows(features: DataFrame) -> DataFrame:
     """Rows whose features are all non-NULL."""
     return features.where(F.forall("features", lambda x: x.isNotNull()))

@@ -122,3 +122,15 @@ def test_feature_vector_order_and_gender(spark):
     assert got["e1"] == ([70.0, 1.0, 2.5, 1.0, 0.0, 3.0, 1.0, 0.0, 0.0, 0.0, 0.0, 1.0], 1.0)
     assert got["e2"][0][:2] == [None, 0.0]
     assert got["e3"][0][1] is None
+
+
+def test_content_fingerprint_ignores_order_and_sees_changes(spark):
+    from carespark.plans.risk import content_fingerprint
+
+    df = _features(spark, n_patients=20)
+    key = content_fingerprint(df, "p")
+    assert content_fingerprint(df.repartition(7).orderBy(F.rand(3)), "p") == key
+    assert content_fingerprint(df, "other parameters") != key
+    flipped = df.withColumn("label", F.when(F.col("encounter_id") == "s0-0", 1.0 - F.col("label")).otherwise(F.col("label")))
+    assert content_fingerprint(flipped, "p") != key
+    assert content_fingerprint(df.unionByName(df.limit(1)), "p") != key
