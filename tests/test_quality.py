@@ -109,3 +109,17 @@ def test_gate_verdict(spark):
         "row_count:patients": (0, True, False),
         "claim_cost": (1, False, False),
     }
+
+
+def test_gate_run_fails_after_a_failed_check(spark):
+    import pytest
+
+    from carespark.pipeline import run_quality_gate
+
+    passing = spark.createDataFrame([("a", 0, True, True)], "check string, failures bigint, passed boolean, verdict boolean")
+    assert run_quality_gate(passing) is passing
+    failing = spark.createDataFrame(
+        [("a", 0, True, False), ("b", 3, False, False)], "check string, failures bigint, passed boolean, verdict boolean"
+    )
+    with pytest.raises(Q.QualityGateFailed, match="b"):
+        run_quality_gate(failing)
