@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespark.config import DEFAULT, Settings
-from carespark.operators.graph import propagate_min_labels
+from carespark.operators.graph import connected_components
 from carespark.operators.ranking import running_sums
 from carespark.plans.stays import unplanned_acute
 
@@ -44,12 +44,19 @@ def readmission_chains(
     member_edges = stays.join(targets, ["patient_id", "admitted_at"], "left_semi").select(
         node.alias("src"), _instant_node("patient_id", "admitted_at").alias("dst")
     )
-    labels = stays.select(node.alias("node"), F.struct("admitted_at", "encounter_id").alias("label"))
-    components = propagate_min_labels(link_edges.unionByName(member_edges), labels, store)
+    components = connected_components(link_edges.unionByName(member_edges), store)
 
-    members = stays.select(node.alias("node"), "encounter_id", "patient_id", "admitted_at").join(
-        components, "node"
-    ).select("encounter_id", "patient_id", "admitted_at", F.col("label.encounter_id").alias("chain_id"))
+    grouped = store(
+        stays.select(node.alias("node"), "encounter_id", "patient_id", "admitted_at")
+        .join(components, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .drop("node"),
+        "chain_members",
+    )
+    heads = grouped.groupBy("component").agg(
+        F.min(F.struct("admitted_at", "encounter_id"))["encounter_id"].alias("chain_id")
+    )
+    members = store(grouped.join(heads, "component").drop("component"), "chain_members")
     sizes = members.groupBy("chain_id").agg(F.count(F.lit(1)).alias("chain_size"))
     per_instant = members.groupBy("chain_id", "admitted_at").agg(F.count(F.lit(1)).alias("n"))
     earlier = running_sums(per_instant, ["chain_id"], [F.col("admitted_at").asc()], {"upto": F.col("n")})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from carespark import jobs
+from carespark.operators.graph import connected_components
 from carespark.plans.chains import readmission_chains
 from carespark.plans.model import Relations
 from carespark.sources.warehouse import Warehouse
@@ -57,3 +58,12 @@ def test_chains_match_union_find(spark, scratch_dir):
         for e in members:
             position = 1 + sum(stays[o].admitted_at < stays[e].admitted_at for o in members)
             assert (got[e].chain_id, got[e].chain_size, got[e].position) == (head, len(members), position)
+
+
+def test_long_chain_is_one_component(spark, scratch_dir):
+    """5,000 links in a row, plus a separate pair, a repeated edge, a loop and a NULL end."""
+    store = Warehouse(spark, root=scratch_dir).snapshot
+    chain = spark.range(5000).selectExpr("id AS src", "id + 1 AS dst")
+    extra = spark.createDataFrame([(9001, 9002), (9001, 9002), (9005, 9005), (None, 3)], "src long, dst long")
+    got = {r.node: r.component for r in connected_components(chain.union(extra), store).collect()}
+    assert got == {**{i: 0 for i in range(5001)}, 9001: 9001, 9002: 9001}
