@@ -2,15 +2,43 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carespark.llm.benchmark_leaks import benchmark_leaks
 from carespark.llm.near_duplicates import near_duplicate_groups
+from carespark.llm.packing import pack
+from carespark.llm.token_counts import token_counts
 
 
 def _table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document with the group of near copies it belongs to."""
     return near_duplicate_groups(_table(spark, corpus_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = pack(_table(spark, corpus_dir, "documents"), _tokenizer_file("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it exceeds a context of 4096 tokens."""
+    return token_counts(_table(spark, corpus_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def leaked_benchmark_items(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Documents that hold a benchmark question, with the question and how much of it was found."""
+    return benchmark_leaks(_table(spark, corpus_dir, "documents"), _table(spark, corpus_dir, "benchmark"))

@@ -3,7 +3,8 @@
 A word is a run of letters, digits and non-ASCII characters; everything else
 separates words.  Hashes are computed with array operations over the column's
 bytes, block by block, so memory doesn't depend on the length of the texts.
-Lower-case the text first where case should not count.
+ASCII capitals count as small letters; lower-case the
+text first where that should hold for all letters.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
+_BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
 _IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
