@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carespark.llm.benchmark_leaks import benchmark_leaks
+from carespark.llm.language_id import identify_languages, learn_languages
+from carespark.llm.language_model import score_texts
 from carespark.llm.near_duplicates import near_duplicate_groups
 from carespark.llm.packing import pack
 from carespark.llm.token_counts import token_counts
@@ -42,3 +44,23 @@ def document_token_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Documents that hold a benchmark question, with the question and how much of it was found."""
     return benchmark_leaks(_table(spark, corpus_dir, "documents"), _table(spark, corpus_dir, "benchmark"))
+
+
+def _fold(folds: int) -> Column:
+    """A fixed split of documents by id, to hold some out from learning."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(0))
+
+
+def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    documents = _table(spark, corpus_dir, "documents")
+    languages = learn_languages(documents.where(_fold(3) != 1).select("text", "lang"))
+    found = identify_languages(documents, languages)
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Probability of every document under a language model learned from nine tenths of them."""
+    documents = _table(spark, corpus_dir, "documents")
+    scores = score_texts(documents, documents.where(_fold(10) != 0))
+    return scores.withColumn("held_out", _fold(10) == 0)

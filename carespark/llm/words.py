@@ -28,7 +28,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
 _BYTE_VALUE[65:91] = _BYTE_VALUE[97:123]
-_IS_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+#: Which bytes belong to words, and which to the tokens between white space.
+WORD_BYTES = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+TOKEN_BYTES = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -81,10 +83,10 @@ def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
-def find_words(texts: pa.Array) -> Words:
+def find_words(texts: pa.Array, inside_bytes: np.ndarray = WORD_BYTES) -> Words:
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = _IS_WORD[data]
+    inside[:-1] = inside_bytes[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(inside[:-1] & (edge[:-1] | ~np.concatenate(([False], inside[:-2])))) if len(data) else offsets[:0]
