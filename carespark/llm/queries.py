@@ -12,7 +12,10 @@ from carespark.llm.language_id import identify_languages, learn_languages
 from carespark.llm.language_model import score_texts
 from carespark.llm.near_duplicates import near_duplicate_groups
 from carespark.llm.packing import pack
+from carespark.llm.scratch import Scratch
 from carespark.llm.token_counts import token_counts
+from carespark.llm.vector_search import nearest, scaled_vectors
+from carespark.llm.web_archives import read_archives, write_archives
 
 
 def _table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
@@ -64,3 +67,29 @@ def document_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     documents = _table(spark, corpus_dir, "documents")
     scores = score_texts(documents, documents.where(_fold(10) != 0))
     return scores.withColumn("held_out", _fold(10) == 0)
+
+
+def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The five vectors most like each fiftieth one, by inner product."""
+    vectors = scaled_vectors(_table(spark, corpus_dir, "embeddings"))
+    return nearest(vectors, F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Write all web pages to archives, read them back, and describe each page's record."""
+    scratch = Scratch(spark)
+    folder = scratch.folder("archives")
+    write_archives(_table(spark, corpus_dir, "pages"), folder)
+    page_of = {c: F.regexp_extract(c, r"page:(-?\d+)", 1).cast("long") for c in ("record_id", "refers_to")}
+    read = read_archives(spark, folder).select(
+        page_of["record_id"].alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        page_of["refers_to"].alias("refers_to"),
+    )
+    pages = scratch.store(read, "pages")
+    responses = pages.where("record_type = 'response'")
+    originals = responses.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes"))
+    revisits = pages.where("record_type = 'revisit'").drop("payload_bytes").join(originals, "refers_to", "left")
+    return responses.unionByName(revisits)
