@@ -8,14 +8,9 @@ keeps the earliest time that reaches it, so two documents agree in a register
 with a probability of exactly their weighted Jaccard similarity.  Points
 later than all registers need are never drawn.
 
-Bands of registers then give candidates.  Candidates are checked with the
-exact bag overlap and joined to groups:
-
-1. Documents with equal bags collapse into one.
-2. In each band bucket, every document is compared with the bucket's first.
-3. Where a bucket still holds documents of different groups, those are
-   compared with each other, so no candidate pair that could join two groups
-   stays unchecked, while the thousands of copies in a group never meet.
+Documents with equal bags collapse into one.  Bands of registers give
+candidates among the others, which are checked with the exact bag overlap and
+joined to groups.
 """
 
 from __future__ import annotations
@@ -27,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carespark.llm.grouping import group_similar
 from carespark.llm.scratch import Scratch
 from carespark.llm.words import GOLDEN, find_words, long_lists, mix, shingles, slices
-from carespark.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -114,7 +109,7 @@ def _bag_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bag = np.sort(found[a:b])
                 copy = np.arange(len(bag)) - np.searchsorted(bag, bag)
                 members.append(np.sort(mix(bag + copy.astype(np.uint64) * GOLDEN)).tobytes())
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(members, pa.binary())], ["doc_id", "bag"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(members, pa.binary())], ["node", "detail"])
 
 
 def bag_similarity(a: bytes, b: bytes) -> float:
@@ -125,16 +120,6 @@ def bag_similarity(a: bytes, b: bytes) -> float:
     return common / max(1, len(both) - common)
 
 
-def _linked(similarity: float):
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bags_of = zip(batch["bag_a"], batch["bag_b"])
-            keep = pa.array([bag_similarity(a.as_py(), b.as_py()) >= similarity for a, b in bags_of], pa.bool_())
-            yield batch.select(["src", "dst"]).filter(keep)
-
-    return similar
-
-
 def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, group_id) for every document; a group's id is its smallest doc_id.
 
@@ -157,43 +142,13 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     equal = scratch.store(equal.where("src != dst"), "equal")
     distinct = sketches.join(first.select(F.col("first_id").alias("doc_id"), *same), ["doc_id", *same])
 
-    keyed = scratch.store(distinct.select("doc_id", F.explode("bands").alias("band")).distinct(), "bands")
-    heads = keyed.groupBy("band").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    heads = scratch.store(heads.drop("n"), "heads")
-    buckets = scratch.store(keyed.join(heads, "band"), "buckets")
-    scratch.discard(keyed)
-
-    wanted = buckets.select("doc_id").distinct()
-    members = scratch.store(
-        texts.join(wanted, "doc_id", "left_semi").mapInArrow(_bag_members, f"doc_id {id_type}, bag binary"), "bags"
-    )
+    buckets = distinct.select(F.explode("bands").alias("bucket"), F.col("doc_id").alias("node")).distinct()
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        rows = pairs.join(members.select(F.col("doc_id").alias("dst"), F.col("bag").alias("bag_b")), "dst").join(
-            members.select(F.col("doc_id").alias("src"), F.col("bag").alias("bag_a")), "src"
-        )
-        return rows.mapInArrow(_linked(similarity), f"src {id_type}, dst {id_type}")
+    def bags_of(nodes: DataFrame) -> DataFrame:
+        wanted = texts.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
+        return wanted.mapInArrow(_bag_members, f"node {id_type}, detail binary")
 
-    starred = scratch.store(buckets.where("doc_id != head").select(F.col("head").alias("src"), F.col("doc_id").alias("dst")).distinct(), "starred")
-    links = scratch.store(verified(starred), "links")
-    groups = scratch.store(connected_components(links, scratch.store), "groups")
-
-    placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "band", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    placed = scratch.store(placed, "placed")
-    mixed = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    unsettled = scratch.store(placed.join(scratch.store(mixed.select("band"), "mixed"), "band"), "unsettled")
-    across = (
-        unsettled.alias("x")
-        .join(unsettled.alias("y"), "band")
-        .where("x.component < y.component")
-        .select(F.least("x.doc_id", "y.doc_id").alias("src"), F.greatest("x.doc_id", "y.doc_id").alias("dst"))
-        .distinct()
-        .join(starred, ["src", "dst"], "left_anti")
-    )
-    links = scratch.store(links.unionByName(verified(across)).unionByName(equal), "links")
-    groups = scratch.store(connected_components(links, scratch.store), "groups")
+    groups = group_similar(buckets, bags_of, lambda a, b: bag_similarity(a, b) >= similarity, scratch, equal)
     return (
         texts.select("doc_id")
         .distinct()

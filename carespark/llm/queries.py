@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from carespark.llm.benchmark_leaks import benchmark_leaks
 from carespark.llm.language_id import identify_languages, learn_languages
 from carespark.llm.language_model import score_texts
+from carespark.llm.licences import licence_notices
 from carespark.llm.near_duplicates import near_duplicate_groups
 from carespark.llm.packing import pack
+from carespark.llm.repeated_lines import repeated_lines
 from carespark.llm.scratch import Scratch
 from carespark.llm.token_counts import token_counts
 from carespark.llm.vector_search import nearest, scaled_vectors
@@ -93,3 +95,13 @@ def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     originals = responses.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes"))
     revisits = pages.where("record_type = 'revisit'").drop("payload_bytes").join(originals, "refers_to", "left")
     return responses.unionByName(revisits)
+
+
+def stated_licences(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The licences that documents state, and in how many places."""
+    return licence_notices(_table(spark, corpus_dir, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The lines of each document that repeat earlier ones of the corpus, exactly or nearly."""
+    return repeated_lines(_table(spark, corpus_dir, "documents")).select("doc_id", "removed")
