@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carespark.llm.words import slices, text_bytes
 
@@ -164,4 +165,5 @@ def identify_languages(documents: DataFrame, languages: list[Language]) -> DataF
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 
     texts = documents.select("doc_id", F.lower("text").alias("text"))
-    return texts.mapInArrow(identify, f"doc_id {dict(documents.dtypes)['doc_id']}, lang_pred string, score double")
+    found = T.StructType([documents.schema["doc_id"]]).add("lang_pred", "string").add("score", "double")
+    return texts.mapInArrow(identify, found)

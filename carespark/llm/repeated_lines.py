@@ -1,8 +1,8 @@
 """Lines that documents repeat, exactly or nearly: all but the first occurrence go.
 
 Lines are normalised to their words in small letters.  Equal ones collapse by
-hash.  The others get a 128-bit SimHash, and lines of which one of four
-32-bit blocks agrees are candidates: by the pigeonhole principle, all that
+hash.  Those of ten words or more get a 128-bit SimHash, and lines of which one
+of four 32-bit blocks agrees are candidates: by the pigeonhole principle, all that
 differ in up to three bits are among them.  Candidates are compared by edit
 distance in words, and each connected group keeps one occurrence.
 """
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from carespark.llm.words import GOLDEN, Words, find_words, long_lists, mix, slic
 SIMILARITY = 0.8
 MIN_WORDS = 3  # shorter lines, such as a closing bracket, recur without being copies
 BLOCKS = 4
+MIN_SIMILAR_WORDS = 10  # shorter ones only repeat exactly: one other word makes them another line
 _COUNTED_WORDS = 1 << 16
 _WORD = re.compile("[a-z0-9\x80-\U0010ffff]+")
 
@@ -78,7 +80,9 @@ def _lines(with_blocks: bool):
                 }
                 if with_blocks:
                     tags = np.arange(BLOCKS, dtype=np.int64) << 32
-                    columns["blocks"] = long_lists(line_simhashes(words, first)[kept].astype(np.int64) | tags)
+                    blocks = long_lists(line_simhashes(words, first)[kept].astype(np.int64) | tags)
+                    short = np.diff(first)[kept] < MIN_SIMILAR_WORDS
+                    columns["blocks"] = pc.if_else(pa.array(short), pa.scalar(None, blocks.type), blocks)
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return find
@@ -89,6 +93,7 @@ def word_edit_similarity(a: str, b: str) -> float:
     x, y = _WORD.findall(a), _WORD.findall(b)
     if not x or not y:
         return float(x == y)
+    longer = max(len(x), len(y))
     where: dict[str, int] = {}
     for i, word in enumerate(x):
         where[word] = where.get(word, 0) | 1 << i
@@ -101,7 +106,14 @@ def word_edit_similarity(a: str, b: str) -> float:
         distance += bool(right & last) - bool(left & last)
         right = right << 1 | 1
         up, down = (left << 1 | ~(same | right)) & every, right & same & every
-    return 1 - distance / max(len(x), len(y))
+    return 1 - distance / longer
+
+
+def similar_lines(a: str, b: str, similarity: float) -> bool:
+    """Whether two lines are so similar; their common words alone rule out most that aren't."""
+    x, y = _WORD.findall(a), _WORD.findall(b)
+    common = min(sum(map(set(x).__contains__, y)), sum(map(set(y).__contains__, x)))
+    return common >= similarity * max(len(x), len(y)) and word_edit_similarity(a, b) >= similarity
 
 
 def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -131,15 +143,15 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     def wording(nodes: DataFrame) -> DataFrame:
         places = distinct.join(nodes.withColumnRenamed("node", "content"), "content", "left_semi").select("content", "place.*")
         by_text = places.groupBy("doc_id", "version").agg(F.collect_list(F.struct("line", "content")).alias("lines"))
-        split = texts.dropDuplicates(["doc_id", "version"]).join(by_text, ["doc_id", "version"])
+        split = texts.join(by_text, ["doc_id", "version"])
         found = split.select(F.split("text", "\\n").alias("all"), F.explode("lines").alias("at"))
         return found.select(F.col("at.content").alias("node"), F.get("all", F.col("at.line")).alias("detail"))
 
     nothing = distinct.limit(0).select(F.col("content").alias("src"), F.col("content").alias("dst"))
     groups = group_similar(
-        distinct.select(blocks.alias("bucket"), F.col("content").alias("node")),
+        distinct.where("block0 IS NOT NULL").select(blocks.alias("bucket"), F.col("content").alias("node")),
         wording,
-        lambda a, b: word_edit_similarity(a, b) >= similarity,
+        lambda a, b: similar_lines(a, b, similarity),
         scratch,
         nothing,
     )
