@@ -26,7 +26,10 @@ SIMILARITY = 0.8
 MIN_WORDS = 3  # shorter lines, such as a closing bracket, recur without being copies
 BLOCKS = 4
 MIN_SIMILAR_WORDS = 10  # shorter ones only repeat exactly: one other word makes them another line
-_COUNTED_WORDS = 1 << 16
+MAX_COUNT = 255  # words counted at once in 8-bit counters
+
+# The eight bits of a byte as eight counters in one number.
+_COUNTERS = np.array([sum((n >> i & 1) << 8 * i for i in range(8)) for n in range(256)], np.uint64)
 _WORD = re.compile("[a-z0-9\x80-\U0010ffff]+")
 
 
@@ -49,19 +52,19 @@ def line_hashes(words: Words, first: np.ndarray) -> np.ndarray:
 
 def line_simhashes(words: Words, first: np.ndarray) -> np.ndarray:
     """Four 32-bit blocks for each line; a bit is set if most of the line's words have it set."""
-    out = np.zeros((len(first) - 1, 16), np.uint8)
-    at = 0
-    while at < len(out):
-        stop = max(at + 1, int(np.searchsorted(first, first[at] + _COUNTED_WORDS, "right")) - 1)
-        part = words.hashes[first[at] : first[stop]]
-        bits = np.unpackbits(np.stack((part, mix(~part)), axis=1).view(np.uint8), axis=1)
-        counts = np.diff(first[at : stop + 1])
-        some = np.flatnonzero(counts)
-        if len(some):
-            set_ = np.add.reduceat(bits, first[at:stop][some] - first[at], axis=0, dtype=np.int32)
-            out[at + some] = np.packbits(set_ * 2 > counts[some, None], axis=1)
-        at = stop
-    return out.view(np.uint32)
+    counts = np.diff(first)
+    pieces = -(-counts // MAX_COUNT)
+    owner = np.repeat(np.arange(len(counts)), pieces)
+    starts = first[owner] + MAX_COUNT * (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+    set_ = np.zeros((len(counts), 128), np.int32)
+    for low in range(0, len(starts), 256):
+        part = starts[low : low + 256]
+        end = starts[low + 256] if low + 256 < len(starts) else first[-1]
+        hashes = words.hashes[part[0] : end]
+        both = np.stack((hashes, mix(~hashes)), axis=1).view(np.uint8)
+        sums = np.add.reduceat(_COUNTERS.take(both), part - part[0], axis=0)
+        np.add.at(set_, owner[low : low + 256], sums.view(np.uint8))
+    return np.packbits(set_ * 2 > counts[:, None], axis=1).view(np.uint32)
 
 
 def _lines(with_blocks: bool):
@@ -144,8 +147,10 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
         places = distinct.join(nodes.withColumnRenamed("node", "content"), "content", "left_semi").select("content", "place.*")
         by_text = places.groupBy("doc_id", "version").agg(F.collect_list(F.struct("line", "content")).alias("lines"))
         split = texts.join(by_text, ["doc_id", "version"])
-        found = split.select(F.split("text", "\\n").alias("all"), F.explode("lines").alias("at"))
-        return found.select(F.col("at.content").alias("node"), F.get("all", F.col("at.line")).alias("detail"))
+        wanted = F.transform(
+            "lines", lambda at: F.struct(at["content"].alias("node"), F.get(F.col("all"), at["line"]).alias("detail"))
+        )
+        return split.withColumn("all", F.split("text", "\n")).select(F.inline(wanted))
 
     nothing = distinct.limit(0).select(F.col("content").alias("src"), F.col("content").alias("dst"))
     groups = group_similar(
