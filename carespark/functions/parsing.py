@@ -13,6 +13,9 @@ from __future__ import annotations
 # ("1d"), "NaN", "Infinity" and grouping commas are not numbers here.
 NUMBER_PATTERN = r"^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$"
 INTEGER_PATTERN = r"^\\s*[+-]?[0-9]+\\s*$"
+# Casts also take a year or a month alone, or a date with other text behind it.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
 
 
 def _q(column: str) -> str:
@@ -24,11 +27,11 @@ def blank_to_null_sql(column: str) -> str:
     return f"NULLIF({_q(column)}, '')"
 
 
-def _strict_cast(column: str, target: str) -> str:
+def _strict_cast(column: str, target: str, pattern: str) -> str:
     c = _q(column)
     return (
         f"CASE WHEN NULLIF({c}, '') IS NULL THEN CAST(NULL AS {target}) "
-        f"WHEN try_cast({c} AS {target}) IS NOT NULL THEN try_cast({c} AS {target}) "
+        f"WHEN {c} RLIKE '{pattern}' AND try_cast({c} AS {target}) IS NOT NULL THEN try_cast({c} AS {target}) "
         f"ELSE raise_error(concat('malformed {target.lower()} in column {column}: ', {c})) END"
     )
 
@@ -38,12 +41,12 @@ def strict_timestamp_sql(column: str) -> str:
 
     Malformed non-empty text fails the job, whether or not ANSI mode is on.
     """
-    return _strict_cast(column, "TIMESTAMP_NTZ")
+    return _strict_cast(column, "TIMESTAMP_NTZ", TIMESTAMP_PATTERN)
 
 
 def strict_date_sql(column: str) -> str:
     """Calendar date; malformed non-empty text fails the job."""
-    return _strict_cast(column, "DATE")
+    return _strict_cast(column, "DATE", DATE_PATTERN)
 
 
 def _strict_number(column: str, pattern: str, target: str) -> str:
@@ -80,7 +83,7 @@ def lenient_double_sql(column: str) -> str:
 def parses_as_timestamp_sql(column: str) -> str:
     """True when the text is missing or types as a timestamp."""
     c = _q(column)
-    return f"(NULLIF({c}, '') IS NULL OR try_cast({c} AS TIMESTAMP_NTZ) IS NOT NULL)"
+    return f"(NULLIF({c}, '') IS NULL OR ({c} RLIKE '{TIMESTAMP_PATTERN}' AND try_cast({c} AS TIMESTAMP_NTZ) IS NOT NULL))"
 
 
 def parses_as_double_sql(column: str) -> str:

@@ -9,11 +9,13 @@ broadcast) are added as offsets.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carespark.sources.warehouse import Warehouse
+
 
 def _partitions(df: DataFrame, requested: int | None) -> int:
     if requested:
@@ -27,9 +29,14 @@ def running_sums(
     order: Sequence[Column],
     sums: Mapping[str, Column],
     partitions: int | None = None,
+    store: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Inclusive running sums within each group, in ``order``.
 
+    The partitioned rows are stored once (``store``, by default a snapshot in
+    the warehouse).  Range limits come from a sample, so partitioning twice
+    would give rows and totals that don't belong together.
+
     ``order`` must be a total order within a group (add a unique tie-breaker)
     when row-level running sums are wanted; rows that tie get an arbitrary
     but consistent order.
@@ -41,6 +48,7 @@ def running_sums(
         .repartitionByRange(_partitions(df, partitions), *[F.col(g) for g in group_cols], *order)
         .withColumn("_part", F.spark_partition_id())
     )
+    ranged = (store or Warehouse(df.sparkSession).snapshot)(ranged, "ranged")
     within = Window.partitionBy("_part", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumns({f"_l_{k}": F.sum(f"_v_{k}").over(within) for k in values})
     totals = ranged.groupBy("_part", *group_cols).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])

@@ -290,22 +290,6 @@ def boosted_estimator(params: BoostingParams = BoostingParams()) -> GBTClassifie
     )
 
 
-# Training rows per partition.  Iterative fits run several jobs per round,
-# so partitions are sized to the data rather than to the shuffle setting:
-# small tables train in few tasks, large ones spread over many.
-ROWS_PER_PARTITION = 250_000
-
-
-def right_sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    wanted = max(1, -(-rows // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    if wanted < current:
-        return df.coalesce(wanted)
-    if wanted > current:
-        return df.repartition(wanted)
-    return df
-
-
 def fit_and_score(
     model: str,
     train: DataFrame,
@@ -314,7 +298,7 @@ def fit_and_score(
 ):
     """Fit one model on ``train`` and return (fitted model, ``test`` with probability)."""
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("w")).first()
-    train = right_sized(train, int(stats["n"])).cache()
+    train = train.cache()
     try:
         if model == "logistic_regression":
             fitted = logistic_estimator(float(stats["w"])).fit(train)

@@ -25,44 +25,9 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "stg_medications": (),
     "stg_procedures": (),
     "planned_procedure_encounters": ("stg_procedures",),
-    "inpatient_stays": ("stg_encounters", "planned_procedure_encounters"),
-    "next_unplanned_admission": ("inpatient_stays",),
     "chronic_condition_onset": ("stg_conditions",),
-    "index_stays": ("next_unplanned_admission", "stg_patients", "stg_encounters"),
-    "readmission_flag": ("index_stays",),
-    "age_at_admit": ("index_stays",),
-    "prior_inpatient_365d": ("index_stays", "inpatient_stays"),
-    "ed_visits_180d": ("index_stays", "stg_encounters"),
-    "active_medications_at_admit": ("index_stays", "stg_medications"),
-    "comorbidity_flags": ("index_stays", "chronic_condition_onset"),
-    "mart_readmissions": (
-        "index_stays",
-        "inpatient_stays",
-        "stg_encounters",
-        "stg_medications",
-        "chronic_condition_onset",
-    ),
-    "measurement_years": ("stg_encounters",),
     "active_patients": ("stg_encounters",),
-    "patient_year_age": ("active_patients", "stg_patients"),
-    "diabetes_cohort": ("patient_year_age", "chronic_condition_onset"),
-    "hypertension_cohort": ("patient_year_age", "chronic_condition_onset"),
     "latest_hba1c": ("stg_observations",),
-    "bp_readings": ("stg_observations",),
-    "latest_bp": ("bp_readings",),
-    "readmission_30d_unplanned": ("mart_readmissions",),
-    "ed_visits_per_1000_patients": ("stg_encounters", "active_patients", "measurement_years"),
-    "hba1c_poor_control_gt9": ("diabetes_cohort", "latest_hba1c"),
-    "hba1c_control_lt8": ("diabetes_cohort", "latest_hba1c"),
-    "bp_control_lt140_90": ("hypertension_cohort", "latest_bp"),
-    "mart_quality_measures": (
-        "readmission_30d_unplanned",
-        "ed_visits_per_1000_patients",
-        "hba1c_poor_control_gt9",
-        "hba1c_control_lt8",
-        "bp_control_lt140_90",
-        "measurement_years",
-    ),
 }
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from carespark.functions.parsing import parses_as_timestamp_sql, strict_date_sql, strict_timestamp_sql
 from carespark.plans import quality as Q
 from carespark.plans import reconcile as C
 from carespark.plans.model import Relations
@@ -123,3 +125,13 @@ def test_gate_run_fails_after_a_failed_check(spark):
     )
     with pytest.raises(Q.QualityGateFailed, match="b"):
         run_quality_gate(failing)
+
+
+@pytest.mark.parametrize("text", ["2020-01", "2020", "2020-01-05 junk", "2020-02-30"])
+def test_text_that_is_no_whole_date_fails(spark, text):
+    dates = spark.createDataFrame([(text,)], "d string")
+    with pytest.raises(Exception, match="malformed date"):
+        dates.selectExpr(strict_date_sql("d")).collect()
+    with pytest.raises(Exception, match="malformed timestamp"):
+        dates.selectExpr(strict_timestamp_sql("d")).collect()
+    assert not dates.selectExpr(parses_as_timestamp_sql("d")).first()[0]
