@@ -51,8 +51,15 @@ def line_hashes(words: Words, first: np.ndarray) -> np.ndarray:
 
 
 def line_simhashes(words: Words, first: np.ndarray) -> np.ndarray:
-    """Four 32-bit blocks for each line; a bit is set if most of the line's words have it set."""
+    """Four 32-bit blocks for each line; a bit is set if most of the line's word pairs have it set.
+
+    Single words won't do: a few very frequent ones would decide most bits
+    and make strangers of the same language agree.
+    """
     counts = np.diff(first)
+    following = np.append(words.hashes[1:], np.uint64(0))
+    following[first[1:][counts > 0] - 1] = 0
+    pairs = mix(words.hashes * GOLDEN + following)
     pieces = -(-counts // MAX_COUNT)
     owner = np.repeat(np.arange(len(counts)), pieces)
     starts = first[owner] + MAX_COUNT * (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
@@ -60,7 +67,7 @@ def line_simhashes(words: Words, first: np.ndarray) -> np.ndarray:
     for low in range(0, len(starts), 256):
         part = starts[low : low + 256]
         end = starts[low + 256] if low + 256 < len(starts) else first[-1]
-        hashes = words.hashes[part[0] : end]
+        hashes = pairs[part[0] : end]
         both = np.stack((hashes, mix(~hashes)), axis=1).view(np.uint8)
         sums = np.add.reduceat(_COUNTERS.take(both), part - part[0], axis=0)
         np.add.at(set_, owner[low : low + 256], sums.view(np.uint8))
