@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from carespark.llm.grouping import group_similar
 from carespark.llm.scratch import Scratch
-from carespark.llm.words import GOLDEN, find_words, long_lists, mix, shingles, slices
+from carespark.llm.words import GOLDEN, find_words, long_lists, mix, range_sums, shingles, slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -89,8 +89,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in range(ROWS):
                 keys = mix(keys + registers[:, row::ROWS])
             tagged = mix(elements + counts.astype(np.uint64) * GOLDEN)
-            prints = [np.concatenate(([0], np.cumsum(x, dtype=np.uint64))).astype(np.uint64) for x in (tagged, mix(~tagged))]
-            prints = [(x[first[1:]] - x[first[:-1]]).view(np.int64) for x in prints]
+            prints = [range_sums(x, first).view(np.int64) for x in (tagged, mix(~tagged))]
             sketched = pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(prints[0]), pa.array(prints[1]), long_lists(keys)],
                 ["doc_id", "print_a", "print_b", "bands"],

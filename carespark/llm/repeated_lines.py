@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from carespark.llm.grouping import group_similar
 from carespark.llm.scratch import Scratch
-from carespark.llm.words import GOLDEN, Words, find_words, long_lists, mix, slices, text_bytes
+from carespark.llm.words import GOLDEN, Words, find_words, long_lists, mix, range_sums, slices, text_bytes
 
 SIMILARITY = 0.8
 MIN_WORDS = 3  # shorter lines, such as a closing bracket, recur without being copies
@@ -46,8 +46,7 @@ def line_words(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
 def line_hashes(words: Words, first: np.ndarray) -> np.ndarray:
     """A hash of each line's words in their order."""
     place = np.arange(len(words.hashes)) - np.repeat(first[:-1], np.diff(first))
-    sums = np.concatenate(([0], np.cumsum(mix(words.hashes + place.astype(np.uint64) * GOLDEN), dtype=np.uint64))).astype(np.uint64)
-    return mix(sums[first[1:]] - sums[first[:-1]]).view(np.int64)
+    return mix(range_sums(mix(words.hashes + place.astype(np.uint64) * GOLDEN), first)).view(np.int64)
 
 
 def line_simhashes(words: Words, first: np.ndarray) -> np.ndarray:

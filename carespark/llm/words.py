@@ -62,6 +62,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def range_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums modulo 2**64 of the values from first[i] to first[i + 1]."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=sums[1:])
+    return sums[first[1:]] - sums[first[:-1]]
+
+
 def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A polynomial hash of each byte run, from one running sum over each block of bytes."""
     hashes = np.empty(len(starts), np.uint64)
