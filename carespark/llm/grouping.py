@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark.llm.scratch import Scratch
@@ -27,19 +27,23 @@ def group_similar(
     similar: Callable[[object, object], bool],
     scratch: Scratch,
     links: DataFrame,
+    plausible: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """(node, component) for every node that is similar to another.
 
     ``buckets`` has distinct (bucket, node); ``details_of`` gives (node,
     detail) for some nodes, and ``similar`` compares two details.  ``links``
     (src, dst) are known beforehand.  A component is named by its smallest
-    node.
+    node.  With ``plausible``, buckets also have each node's ``outline``, and only
+    pairs whose outlines it accepts are compared; it must accept all similar ones.
     """
     buckets = scratch.store(buckets, "buckets")
-    heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    outline = ["outline"] if plausible else []
+    head_outline = [F.min_by(c, "node").alias(f"head_{c}") for c in outline]
+    heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n"), *head_outline).where("n > 1").drop("n")
     shared = scratch.store(buckets.join(scratch.store(heads, "heads"), "bucket"), "shared")
     scratch.discard(buckets)
-    details = scratch.store(details_of(shared.select("node").distinct()), "details")
+    details = None if plausible else scratch.store(details_of(shared.select("node").distinct()), "details")
     node_type = dict(shared.dtypes)["node"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,27 +53,37 @@ def group_similar(
             yield batch.select(["src", "dst"]).filter(found)
 
     def linked(pairs: DataFrame) -> DataFrame:
+        known = details
+        if known is None:  # few of the nodes are in plausible pairs
+            known = scratch.store(details_of(pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()), "details")
         with_details = pairs
         for end, name in (("dst", "detail_b"), ("src", "detail_a")):
-            with_details = with_details.join(details.select(F.col("node").alias(end), F.col("detail").alias(name)), end)
+            with_details = with_details.join(known.select(F.col("node").alias(end), F.col("detail").alias(name)), end)
         return with_details.mapInArrow(compare, f"src {node_type}, dst {node_type}")
 
-    first = shared.where("node != head").select(F.col("head").alias("src"), F.col("node").alias("dst")).distinct()
+    to_head = F.col("node") != F.col("head")
+    if plausible:
+        to_head &= plausible(F.col("head_outline"), F.col("outline"))
+    first = shared.where(to_head).select(F.col("head").alias("src"), F.col("node").alias("dst")).distinct()
     first = scratch.store(first, "first-pairs")
     links = scratch.store(links.unionByName(linked(first)), "links")
     groups = scratch.store(connected_components(links, scratch.store), "groups")
 
-    placed = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    placed = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"), *outline)
     placed = scratch.store(placed, "placed")
     open_ = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
     unsettled = scratch.store(placed.join(scratch.store(open_.select("bucket"), "open"), "bucket"), "unsettled")
+    apart = F.col("x.component") < F.col("y.component")
+    if plausible:
+        apart &= plausible(F.col("x.outline"), F.col("y.outline"))
     across = (
         unsettled.alias("x")
         .join(unsettled.alias("y"), "bucket")
-        .where("x.component < y.component")
+        .where(apart)
         .select(F.least("x.node", "y.node").alias("src"), F.greatest("x.node", "y.node").alias("dst"))
         .distinct()
         .join(first, ["src", "dst"], "left_anti")
     )
+    across = scratch.store(across, "pairs-across") if plausible else across
     links = scratch.store(links.unionByName(linked(across)), "links")
     return scratch.store(connected_components(links, scratch.store), "groups")

@@ -1,10 +1,13 @@
 """Lines that documents repeat, exactly or nearly: all but the first occurrence go.
 
 Lines are normalised to their words in small letters.  Equal ones collapse by
-hash.  Those of ten words or more get a 128-bit SimHash, and lines of which one
-of four 32-bit blocks agrees are candidates: by the pigeonhole principle, all that
-differ in up to three bits are among them.  Candidates are compared by edit
-distance in words, and each connected group keeps one occurrence.
+hash.  Others are candidates if they share one of their rarest word pairs: an
+edit changes two pairs of neighbouring words at most, so of two lines that are
+similar enough, the rarest 2 * (1 - similarity) of each line's pairs and one more
+have a pair in common.  Any fixed order of the pairs would do; with the rarest
+first, few strangers meet.  Candidates whose words can't be alike by a parity
+bitmap are dropped, the others are compared by edit distance in words, and each
+connected group keeps one occurrence.
 """
 
 from __future__ import annotations
@@ -14,22 +17,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carespark.llm.grouping import group_similar
 from carespark.llm.scratch import Scratch
-from carespark.llm.words import GOLDEN, Words, find_words, long_lists, mix, range_sums, slices, text_bytes
+from carespark.llm.words import GOLDEN, Words, find_words, mix, range_sums, slices, text_bytes
 
 SIMILARITY = 0.8
 MIN_WORDS = 3  # shorter lines, such as a closing bracket, recur without being copies
-BLOCKS = 4
 MIN_SIMILAR_WORDS = 10  # shorter ones only repeat exactly: one other word makes them another line
-MAX_COUNT = 255  # words counted at once in 8-bit counters
+WORD_SHARE = 1 << 17  # words rarer than one in so many count as equally rare
+ROUNDING = 1e-9
 
-# The eight bits of a byte as eight counters in one number.
-_COUNTERS = np.array([sum((n >> i & 1) << 8 * i for i in range(8)) for n in range(256)], np.uint64)
 _WORD = re.compile("[a-z0-9\x80-\U0010ffff]+")
 
 
@@ -49,31 +49,54 @@ def line_hashes(words: Words, first: np.ndarray) -> np.ndarray:
     return mix(range_sums(mix(words.hashes + place.astype(np.uint64) * GOLDEN), first)).view(np.int64)
 
 
-def line_simhashes(words: Words, first: np.ndarray) -> np.ndarray:
-    """Four 32-bit blocks for each line; a bit is set if most of the line's word pairs have it set.
+def line_parities(words: Words, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """128 bits for each line: whether an odd number of its words have that bit.
 
-    Single words won't do: a few very frequent ones would decide most bits
-    and make strangers of the same language agree.
+    Lines differ in no more bits than words.
     """
-    counts = np.diff(first)
-    following = np.append(words.hashes[1:], np.uint64(0))
-    following[first[1:][counts > 0] - 1] = 0
-    pairs = mix(words.hashes * GOLDEN + following)
-    pieces = -(-counts // MAX_COUNT)
-    owner = np.repeat(np.arange(len(counts)), pieces)
-    starts = first[owner] + MAX_COUNT * (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-    set_ = np.zeros((len(counts), 128), np.int32)
-    for low in range(0, len(starts), 256):
-        part = starts[low : low + 256]
-        end = starts[low + 256] if low + 256 < len(starts) else first[-1]
-        hashes = pairs[part[0] : end]
-        both = np.stack((hashes, mix(~hashes)), axis=1).view(np.uint8)
-        sums = np.add.reduceat(_COUNTERS.take(both), part - part[0], axis=0)
-        np.add.at(set_, owner[low : low + 256], sums.view(np.uint8))
-    return np.packbits(set_ * 2 > counts[:, None], axis=1).view(np.uint32)
-
-
-def _lines(with_blocks: bool):
+    bit = words.hashes >> np.uint64(57)
+    halves = []
+    for half in range(2):
+        own = np.where(bit >> np.uint64(6) == half, np.uint64(1) << (bit & np.uint64(63)), np.uint64(0))
+        odd = np.concatenate((np.zeros(1, np.uint64), np.bitwise_xor.accumulate(own)))
+        halves.append((odd[first[1:]] ^ odd[first[:-1]]).view(np.int64))
+    return halves[0], halves[1]
+
+
+def rarest_pairs(
+    words: Words, first: np.ndarray, lines: np.ndarray, frequent: np.ndarray, counts: np.ndarray, similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """(pair, owner): the pairs of neighbouring words by which each chosen line meets similar ones.
+
+    ``frequent`` has the sorted hashes of frequent words, ``counts`` how often
+    each occurs.  A pair that a line repeats counts anew each time.
+    """
+    size = np.diff(first)[lines]
+    n_pairs = np.maximum(size - 1, 0)
+    owner = np.repeat(np.arange(len(lines)), n_pairs)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(n_pairs) - n_pairs, n_pairs) + first[lines][owner]
+    place = np.searchsorted(frequent, words.hashes).clip(max=max(len(frequent) - 1, 0))
+    often = np.zeros(len(words.hashes))
+    if len(frequent):
+        often = np.log(np.where(frequent[place] == words.hashes, counts[place], counts.min()))
+    pairs = mix(words.hashes[at] * GOLDEN + words.hashes[at + 1])
+    expected = (often[at] + often[at + 1]).astype(np.float32)
+
+    order = np.lexsort((pairs, owner))
+    pairs, expected = pairs[order], expected[order]
+    new = np.ones(len(pairs), bool)
+    new[1:] = (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1])
+    index = np.arange(len(pairs))
+    copy = index - np.maximum.accumulate(np.where(new, index, 0))
+    pairs = mix(pairs + copy.astype(np.uint64) * GOLDEN)
+
+    order = np.lexsort((pairs, expected, owner))
+    rank = index - np.repeat(np.cumsum(n_pairs) - n_pairs, n_pairs)
+    chosen = rank <= np.floor(2 * (1 - similarity) * size + ROUNDING)[owner]
+    return pairs[order][chosen].view(np.int64), owner[chosen]
+
+
+def _lines(with_words: bool):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in slices(batch["text"]):
@@ -87,16 +110,52 @@ def _lines(with_blocks: bool):
                     "line": pa.array((kept - first_line[owner]).astype(np.int32)),
                     "content": pa.array(line_hashes(words, first)[kept]),
                 }
-                if with_blocks:
-                    tags = np.arange(BLOCKS, dtype=np.int64) << 32
-                    blocks = long_lists(line_simhashes(words, first)[kept].astype(np.int64) | tags)
-                    short = np.diff(first)[kept] < MIN_SIMILAR_WORDS
-                    columns["blocks"] = pc.if_else(pa.array(short), pa.scalar(None, blocks.type), blocks)
+                if with_words:
+                    columns["words"] = pa.array(np.diff(first)[kept])
+                    columns["odd_a"], columns["odd_b"] = (pa.array(half[kept]) for half in line_parities(words, first))
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return find
 
 
+def _frequent_words(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the frequent words and about how often each occurs; WORD_SHARE words at most."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in slices(batch["text"]):
+                hashes = find_words(batch["text"].slice(low, high - low)).hashes
+                found, n = np.unique(hashes, return_counts=True)
+                often = n * WORD_SHARE >= len(hashes)
+                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["word", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    found = counted.orderBy(F.desc("n"), "word").limit(WORD_SHARE).toPandas()
+    hashes, counts = found["word"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
+    order = np.argsort(hashes)
+    counts = np.maximum(counts, counts.sum() // WORD_SHARE + 1)
+    return hashes[order], counts[order]
+
+
+def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
+    """(bucket, node): lines, by the hash of their words, that share a rare word pair with another one."""
+    shared = texts.sparkSession.sparkContext.broadcast(_frequent_words(texts))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in slices(batch["text"]):
+                words, first, _ = line_words(batch["text"].slice(low, high - low))
+                content, lines = np.unique(line_hashes(words, first), return_index=True)
+                long = np.diff(first)[lines] >= MIN_SIMILAR_WORDS
+                pairs, owner = rarest_pairs(words, first, lines[long], *shared.value, similarity)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(content[long][owner])], ["bucket", "node"])
+
+    bucket = Window.partitionBy("bucket")
+    found = texts.select("text").mapInArrow(find, "bucket long, node long")
+    ends = found.select("*", F.min("node").over(bucket).alias("a"), F.max("node").over(bucket).alias("b"))
+    return ends.where("a != b").select("bucket", "node").distinct()
+
+
 def word_edit_similarity(a: str, b: str) -> float:
     """1 - Levenshtein distance in words / words of the longer line (bit-parallel)."""
     x, y = _WORD.findall(a), _WORD.findall(b)
@@ -139,15 +198,21 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), F.lower("text").alias("text"))
     line = f"doc_id {dict(texts.dtypes)['doc_id']}, version long, line int, content long"
     place = F.struct("doc_id", "line", "version")
-    # One row for each distinct line; equal lines have equal blocks.
+    # One row for each distinct line; equal lines have equal words.
+    outline = ["words", "odd_a", "odd_b"]
     distinct = scratch.store(
-        texts.mapInArrow(_lines(with_blocks=True), f"{line}, blocks array<long>")
-        .select("content", place.alias("place"), *[F.get("blocks", F.lit(i)).alias(f"block{i}") for i in range(BLOCKS)])
+        texts.mapInArrow(_lines(with_words=True), f"{line}, words long, odd_a long, odd_b long")
+        .select("content", place.alias("place"), *outline)
         .groupBy("content")
-        .agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"), *[F.max(f"block{i}").alias(f"block{i}") for i in range(BLOCKS)]),
+        .agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"), *[F.max(c).alias(c) for c in outline]),
         "lines",
     )
-    blocks = F.explode(F.array(*[f"block{i}" for i in range(BLOCKS)]))
+    outlines = distinct.select(F.col("content").alias("node"), F.struct(*outline).alias("outline"))
+
+    def plausible(a: Column, b: Column) -> Column:
+        odd = F.bit_count(a["odd_a"].bitwiseXOR(b["odd_a"])) + F.bit_count(a["odd_b"].bitwiseXOR(b["odd_b"]))
+        most = 2 * (1 - similarity) * F.greatest(a["words"], b["words"]) + ROUNDING
+        return F.greatest(odd, F.abs(a["words"] - b["words"]) * 2) <= most
 
     def wording(nodes: DataFrame) -> DataFrame:
         places = distinct.join(nodes.withColumnRenamed("node", "content"), "content", "left_semi").select("content", "place.*")
@@ -160,18 +225,19 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
 
     nothing = distinct.limit(0).select(F.col("content").alias("src"), F.col("content").alias("dst"))
     groups = group_similar(
-        distinct.where("block0 IS NOT NULL").select(blocks.alias("bucket"), F.col("content").alias("node")),
+        _candidates(texts, similarity).join(outlines, "node"),
         wording,
         lambda a, b: similar_lines(a, b, similarity),
         scratch,
         nothing,
+        plausible,
     )
     grouped = distinct.join(groups.withColumnRenamed("node", "content"), "content", "left").where("n > 1 OR component IS NOT NULL")
     grouped = scratch.store(grouped.select("content", "place", F.coalesce("component", "content").alias("component")), "repeated")
     kept = scratch.store(grouped.groupBy("component").agg(F.min("place").alias("kept")), "kept")
     repeated = scratch.store(grouped.join(kept, "component").select("content", "kept"), "repeated")
     return (
-        texts.mapInArrow(_lines(with_blocks=False), line)
+        texts.mapInArrow(_lines(with_words=False), line)
         .join(repeated, "content")
         .where(place != F.col("kept"))
         .groupBy("doc_id", "version")

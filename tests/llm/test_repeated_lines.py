@@ -36,3 +36,24 @@ def test_first_occurrence_stays(documents):
         ("1", rows[0][1]), ("2", "own words of two\n}"), ("4", None), ("5", ""), ("None", "A common line here")
     ]
     assert repeated_lines(table.limit(0)).collect() == []
+
+
+def test_lines_with_one_other_word_are_found(documents):
+    """Each line has a copy in which one word is another; the place of the word varies."""
+    rows = []
+    for i, size in enumerate([10, 12, 15, 20, 30, 50, 80, 110, 150] * 6):
+        words = prose(1000 + i, size).split()
+        rows.append((i, " ".join(words)))
+        words[i * 7 % size] = "changed"
+        rows.append((1000 + i, " ".join(words)))
+    assert {r.doc_id: r.removed for r in repeated_lines(documents(rows)).collect()} == {i: [0] for i, _ in rows if i >= 1000}
+
+
+def test_lines_at_the_threshold_are_found(documents):
+    """A fifth of the words changed, evenly spread, so that the fewest word pairs survive."""
+    rows = []
+    for i, size in enumerate([10, 15, 20, 35, 60, 100] * 4):
+        words = prose(2000 + i, size).split()
+        rows.append((i, " ".join(words)))
+        rows.append((1000 + i, " ".join(f"new{k}" if k % 5 == 2 else word for k, word in enumerate(words))))
+    assert {r.doc_id for r in repeated_lines(documents(rows)).collect()} == {i for i, _ in rows if i >= 1000}
