@@ -26,7 +26,6 @@ from carespark.llm.words import GOLDEN, Words, find_words, mix, range_sums, slic
 
 SIMILARITY = 0.8
 MIN_WORDS = 3  # shorter lines, such as a closing bracket, recur without being copies
-MIN_SIMILAR_WORDS = 10  # shorter ones only repeat exactly: one other word makes them another line
 WORD_SHARE = 1 << 17  # words rarer than one in so many count as equally rare
 ROUNDING = 1e-9
 
@@ -146,9 +145,9 @@ def _candidates(texts: DataFrame, similarity: float) -> DataFrame:
             for low, high in slices(batch["text"]):
                 words, first, _ = line_words(batch["text"].slice(low, high - low))
                 content, lines = np.unique(line_hashes(words, first), return_index=True)
-                long = np.diff(first)[lines] >= MIN_SIMILAR_WORDS
-                pairs, owner = rarest_pairs(words, first, lines[long], *shared.value, similarity)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(content[long][owner])], ["bucket", "node"])
+                kept = np.diff(first)[lines] >= MIN_WORDS
+                pairs, owner = rarest_pairs(words, first, lines[kept], *shared.value, similarity)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(content[kept][owner])], ["bucket", "node"])
 
     bucket = Window.partitionBy("bucket")
     found = texts.select("text").mapInArrow(find, "bucket long, node long")

@@ -57,3 +57,10 @@ def test_lines_at_the_threshold_are_found(documents):
         rows.append((i, " ".join(words)))
         rows.append((1000 + i, " ".join(f"new{k}" if k % 5 == 2 else word for k, word in enumerate(words))))
     assert {r.doc_id for r in repeated_lines(documents(rows)).collect()} == {i for i, _ in rows if i >= 1000}
+
+
+def test_short_lines_have_the_same_threshold(documents):
+    """One other word in a line of five to nine leaves it similar; in a line of four it doesn't."""
+    rows = [(1, "one small cat sleeps here"), (2, "one small dog sleeps here"), (3, "nine of ten birds sing in the old garden"), (4, "nine of ten birds sing in the new garden")]
+    rows += [(5, "four words stand alone"), (6, "four words stand together")]
+    assert {r.doc_id: r.removed for r in repeated_lines(documents(rows)).collect()} == {2: [0], 4: [0]}
