@@ -4,7 +4,12 @@ Both sides are reduced to templates: numbers, names and units become typed
 slots, all other words stay.  Runs of eight template words are joined by
 hash.  A run's hash also says which of its slots hold the same value, so a
 question asked with new values matches only where every value was replaced
-consistently.  A document leaks an item if it holds most of the item's runs.
+consistently.
+
+Names are told by their capitals, so copies in other capitals give other
+templates.  Runs of four words, in small letters and without slots, find those,
+and also copies in which a word was changed.  A document leaks an item if runs
+of either kind cover most of the item's words.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark.llm.scratch import Scratch
@@ -22,6 +27,7 @@ from carespark.llm.words import GOLDEN, find_words, mix, slices, text_bytes
 
 WINDOW = 8
 MIN_PLAIN = 4  # fewer plain words don't identify a question
+PLAIN_WINDOW = 4
 COVERAGE = 0.8
 
 # Units that may follow a number.
@@ -80,8 +86,15 @@ def templates(texts: pa.Array) -> Templates:
     return Templates(values, slot, again, np.bincount(owner, minlength=len(texts)))
 
 
-def runs(words: Templates, size: int, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, first) of the runs of ``size`` words with enough plain ones, in the chosen texts."""
+def plain_words(texts: pa.Array) -> Templates:
+    """All words without slots, told apart from those of :func:`templates`."""
+    words = find_words(texts)
+    n = len(words.hashes)
+    return Templates(mix(~words.hashes), np.zeros(n, bool), np.zeros(n, np.int64), np.diff(words.first))
+
+
+def runs(words: Templates, size: int, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, place, first) of the runs of ``size`` words with enough plain ones, in the chosen texts."""
     per_text = np.where(chosen, np.maximum(words.counts - size + 1, 0), 0)
     first = np.concatenate(([0], np.cumsum(per_text)))
     begin = np.concatenate(([0], np.cumsum(words.counts)))[:-1]
@@ -92,36 +105,48 @@ def runs(words: Templates, size: int, chosen: np.ndarray) -> tuple[np.ndarray, n
         hashes = mix(hashes * GOLDEN + words.values[at + k] + repeat)
         plain += ~words.slot[at + k]
     keep = plain >= MIN_PLAIN
-    return hashes[keep], np.concatenate(([0], np.cumsum(keep)))[first]
+    place = np.arange(first[-1]) - np.repeat(first[:-1], per_text)
+    return hashes[keep], place[keep], np.concatenate(([0], np.cumsum(keep)))[first]
 
 
 def _runs_of(table: DataFrame, key: str, sizes: Callable[[np.ndarray], Iterator[tuple[int, np.ndarray]]]) -> DataFrame:
-    """(key, size, run) for the runs of each row; ``sizes`` says which texts have runs of which size."""
+    """(key, plain, size, place, run) for the runs of each row; ``sizes`` says which texts have template runs of which size."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for low, high in slices(batch["text"]):
                 rows = batch.slice(low, high - low)
-                words = templates(rows["text"])
-                for size, chosen in sizes(words.counts):
-                    hashes, first = runs(words, size, chosen)
-                    lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes.view(np.int64)))
-                    size_column = pa.array(np.full(len(rows), size, np.int32))
-                    yield pa.RecordBatch.from_arrays([rows[key], size_column, lists], [key, "size", "runs"])
+                words, plain = templates(rows["text"]), plain_words(rows["small"])
+                kinds = [(False, words, size, chosen) for size, chosen in sizes(words.counts)]
+                for is_plain, own, size, chosen in [*kinds, (True, plain, PLAIN_WINDOW, np.ones(len(rows), bool))]:
+                    hashes, place, first = runs(own, size, chosen)
+                    found = pa.StructArray.from_arrays([pa.array(place.astype(np.int32)), pa.array(hashes.view(np.int64))], ["place", "run"])
+                    lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), found)
+                    columns = [rows[key], pa.array(np.full(len(rows), is_plain)), pa.array(np.full(len(rows), size, np.int32)), lists]
+                    yield pa.RecordBatch.from_arrays(columns, [key, "plain", "size", "runs"])
+
+    small = F.replace(F.lower("text"), F.lit("ß"), F.lit("ss"))  # the capital form of ß is SS
+    kept = table.where(F.col(key).isNotNull()).select(key, "text", small.alias("small"))
+    found = kept.mapInArrow(find, f"{key} {dict(table.dtypes)[key]}, plain boolean, size int, runs array<struct<place: int, run: long>>")
+    return found.select(key, "plain", "size", F.inline("runs"))
 
-    kept = table.where(F.col(key).isNotNull()).select(key, "text")
-    found = kept.mapInArrow(find, f"{key} {dict(table.dtypes)[key]}, size int, runs array<long>")
-    return found.select(key, "size", F.explode("runs").alias("run"))
+
+def _covered(places: str) -> Column:
+    """How many words the runs of ``size`` words at these places cover."""
+    return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + F.col("size") - 1)))))
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage) for each benchmark item that a document holds.
 
-    ``coverage`` is the share of the item's distinct template runs found in
-    the document.  An item of fewer than eight words has one run, of its
+    ``coverage`` is the share of the item's words that lie in runs found in the
+    document.  One changed word can take as many words out of all runs as a run
+    has; an item of which no more are missing, and twice as many found, counts
+    too.  An item of fewer than eight words has one template run, of its
     length; one with fewer than four plain words can't be told from others
-    and never matches.  Null texts hold nothing and rows without id are left
-    out; rows with equal id count as one text.  Other columns are ignored.
+    by its template, and one of fewer than four words never matches.  Null
+    texts hold nothing and rows without id are left out; rows with equal id
+    count as one text.  Other columns are ignored.
     """
 
     def own_size(counts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -129,17 +154,24 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float
         return ((size, own == size) for size in range(MIN_PLAIN, WINDOW + 1))
 
     item_runs = Scratch(documents.sparkSession).store(_runs_of(benchmark, "item_id", own_size).distinct(), "item-runs")
-    used = sorted(row["size"] for row in item_runs.select("size").distinct().collect())  # at most five
+    templated = item_runs.where("NOT plain").select("size").distinct()
+    used = sorted(row["size"] for row in templated.collect())  # at most five
     document_runs = _runs_of(documents, "doc_id", lambda counts: ((size, counts >= size) for size in used))
-    totals = item_runs.groupBy("item_id").agg(F.count(F.lit(1)).alias("total"))
-    return (
+    kind = ["item_id", "plain", "size"]
+    totals = item_runs.groupBy(*kind).agg(F.collect_set("place").alias("places")).select(*kind, _covered("places").alias("total"))
+    found = (
         document_runs.select("doc_id", "run")
-        .join(item_runs.select("item_id", "run"), "run")
+        .join(item_runs, "run")
+        .groupBy("doc_id", *kind)
+        .agg(F.collect_set("place").alias("places"))
+        .select("doc_id", *kind, _covered("places").alias("found"))
+        .join(totals, kind)
+    )
+    one_changed = (F.col("total") - F.col("found") <= F.col("size")) & (F.col("found") >= 2 * F.col("size"))
+    return (
+        found.where((F.col("found") >= coverage * F.col("total")) | one_changed)
         .groupBy("doc_id", "item_id")
-        .agg(F.count_distinct("run").alias("found"))
-        .join(totals, "item_id")
-        .select("doc_id", "item_id", (F.col("found") / F.col("total")).alias("coverage"))
-        .where(F.col("coverage") >= coverage)
+        .agg(F.max(F.col("found") / F.col("total")).alias("coverage"))
     )
 
 

@@ -19,3 +19,15 @@ def test_questions_with_new_values_are_found(documents, spark):
     assert {r.doc_id for r in without_leaks(table, benchmark).collect()} >= {5, 6, 7}
     assert benchmark_leaks(table, benchmark.limit(0)).collect() == []
     assert benchmark_leaks(table.limit(0), benchmark).collect() == []
+
+
+def test_other_capitals_and_a_changed_word_are_found(documents, spark):
+    """Made-up questions, copied in small letters, in capitals, and with one word changed at each place."""
+    asked = "Wie viele große Äpfel kauft Anna heute. Danach gibt sie drei davon ihrem Bruder"
+    words = asked.split()
+    edited = [" ".join([*words[:i], "geändert", *words[i + 1 :]]) for i in range(len(words))]
+    copies = [asked.lower(), asked.upper(), *edited]
+    rows = [(i, f"{prose(i)}. {text}. {prose(100 + i)}") for i, text in enumerate(copies)]
+    others = [(100, prose(200)), (101, " ".join(words[:7]))]
+    benchmark = spark.createDataFrame([(1, asked)], "item_id long, text string")
+    assert {r.doc_id for r in benchmark_leaks(documents(rows + others), benchmark).collect()} == set(range(len(copies)))
