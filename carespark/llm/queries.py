@@ -11,6 +11,7 @@ from carespark.llm.benchmark_leaks import benchmark_leaks
 from carespark.llm.language_id import identify_languages, learn_languages
 from carespark.llm.language_model import score_texts
 from carespark.llm.licences import licence_notices
+from carespark.llm.main_text import main_text
 from carespark.llm.near_duplicates import near_duplicate_groups
 from carespark.llm.packing import pack
 from carespark.llm.repeated_lines import repeated_lines
@@ -105,3 +106,8 @@ def stated_licences(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The lines of each document that repeat earlier ones of the corpus, exactly or nearly."""
     return repeated_lines(_table(spark, corpus_dir, "documents")).select("doc_id", "removed")
+
+
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text(_table(spark, corpus_dir, "pages"))
