@@ -16,6 +16,7 @@ from carespark.llm.near_duplicates import near_duplicate_groups
 from carespark.llm.packing import pack
 from carespark.llm.repeated_lines import repeated_lines
 from carespark.llm.scratch import Scratch
+from carespark.llm.token_alignment import align_tokens
 from carespark.llm.token_counts import token_counts
 from carespark.llm.vector_search import nearest, scaled_vectors
 from carespark.llm.web_archives import read_archives, write_archives
@@ -111,3 +112,9 @@ def repeated_document_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The main text of each web page."""
     return main_text(_table(spark, corpus_dir, "pages"))
+
+
+def aligned_document_tokens(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a word-piece tokenizer lie on each document."""
+    files = map(_tokenizer_file, ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokens(_table(spark, corpus_dir, "documents"), *files)
