@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,9 @@ from carespark.llm.scratch import Scratch
 from carespark.llm.token_counts import SPACE, check_pieces
 from carespark.llm.words import slices
 
-BLOCK_BYTES = 16 << 20
-KEPT_WORDS = 400_000
+BLOCK_BYTES = 4 << 20
+KEPT_WORDS = 300_000
+LEARNED_AT_ONCE = 20_000
 MERGE_STEPS = 1 << 16
 # A space after other white space belongs to the word before it: the first tokenizer may join them.
 _WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
@@ -121,9 +123,11 @@ class Aligner:
 
     def learn(self) -> None:
         """Align the words numbered since the last call."""
-        words = list(self.numbers)[len(self.groups) :]
-        if not words:
-            return
+        new = list(islice(self.numbers, len(self.groups), None))
+        for at in range(0, len(new), LEARNED_AT_ONCE):
+            self._learn(new[at : at + LEARNED_AT_ONCE])
+
+    def _learn(self, words: list[str]) -> None:
         ids_a = [x.ids for x in self._a.encode_batch(words, add_special_tokens=False)]
         ids_b = self._b.encode([word[1:] for word in words], num_threads=1)
         if " " in words:
