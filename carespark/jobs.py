@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carespark.config import DEFAULT, Settings
 from carespark.plans import approx as AP
+from carespark.plans import backtest as BT
 from carespark.plans import build as B
+from carespark.plans import care_gaps as CG
 from carespark.plans import chains as CH
+from carespark.plans import episodes as EP
 from carespark.plans import quality as Q
 from carespark.plans import readmissions as R
 from carespark.plans import metrics as MT
@@ -231,18 +234,18 @@ def check_readmission_window(spark: SparkSession, export_dir: str) -> DataFrame:
     return Q.check_readmission_window(r.mart_readmissions, r.int_inpatient_stays)
 
 
-def _loaded(spark: SparkSession, export_dir: str) -> tuple[Warehouse, Export, Relations]:
+def _loaded(spark: SparkSession, export_dir: str, warehouse: Warehouse | None = None) -> tuple[Warehouse, Export, Relations]:
     """Ingest the export into the warehouse's raw layer; relations read the stored raw tables."""
-    warehouse = Warehouse(spark)
+    warehouse = warehouse or Warehouse(spark)
     export = Export(spark, export_dir)
     B.ingest_raw(warehouse, export).collect()
-    return warehouse, export, Relations(lambda t: warehouse.table("raw", t))
+    return warehouse, export, Relations(warehouse.raw)
 
 
 def _reconciliation(spark: SparkSession, export_dir: str) -> tuple[DataFrame, DataFrame]:
     warehouse, export, r = _loaded(spark, export_dir)
     staging = {n: getattr(r, n) for n in B.STAGING}
-    counts = C.reconcile_row_counts(export.table, lambda t: warehouse.table("raw", t), staging)
+    counts = C.reconcile_row_counts(export.table, warehouse.raw, staging)
     cost = C.reconcile_claim_cost(export.table("encounters"), r.stg_encounters)
     return counts, cost
 
@@ -262,7 +265,7 @@ def reconciliation_report(spark: SparkSession, export_dir: str) -> DataFrame:
     return C.reconciliation_report(counts, cost)
 
 
-def quality_gate(spark: SparkSession, export_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, export_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Summary of every declared test and reconciliation, with the overall verdict.
 
     The export is loaded and every relation built and stored once; the tests
@@ -271,15 +274,15 @@ def quality_gate(spark: SparkSession, export_dir: str) -> DataFrame:
     :func:`carespark.pipeline.run_quality_gate` additionally fails the run
     when the verdict is false.
     """
-    warehouse, export, r = _loaded(spark, export_dir)
+    warehouse, export, r = _loaded(spark, export_dir, warehouse)
     built = B.build_warehouse(warehouse, run_tests=False, publish=False, count_rows=False)
     staging = {n: warehouse.table("staging", n) for n in B.STAGING}
     stored = dict(staging)
     stored.update({n: spark.read.parquet(path) for n, (_, path) in built.staged.items()})
-    counts = C.reconcile_row_counts(export.table, lambda t: warehouse.table("raw", t), staging)
+    counts = C.reconcile_row_counts(export.table, warehouse.raw, staging)
     cost = C.reconcile_claim_cost(export.table("encounters"), staging["stg_encounters"])
     summary = Q.gate_summary(Q.test_summaries(stored), C.gate_rows(counts, cost))
-    path = Warehouse(spark).replace_table("checks", "quality_gate", summary)
+    path = warehouse.replace_table("checks", "quality_gate", summary)
     return spark.read.parquet(path)
 
 
@@ -459,3 +462,24 @@ def readmission_chains(spark: SparkSession, export_dir: str) -> DataFrame:
     warehouse = Warehouse(spark)
     stays = relations(spark, export_dir, stored=True).int_inpatient_stays
     return CH.readmission_chains(stays, warehouse.snapshot)
+
+
+# Episodes, outreach and the model over time ------------------------------------
+
+
+def hospital_episodes(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Overlapping or adjoining inpatient stays of a patient as one episode."""
+    return EP.hospital_episodes(relations(spark, export_dir).inpatient_stays)
+
+
+def care_gap_worklist(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Patients who missed a target in the last measurement year, and since when."""
+    r = relations(spark, export_dir, stored=True)
+    gaps = CG.yearly_gaps(r.diabetes_cohort, r.latest_hba1c, r.hypertension_cohort, r.latest_bp, r.settings)
+    return CG.care_gap_worklist(gaps, r.measurement_years, r.stg_encounters)
+
+
+def risk_model_backtest(spark: SparkSession, export_dir: str) -> DataFrame:
+    """How well a model fitted before each year ranks that year's stays, from the stored mart."""
+    mart_readmissions(spark, export_dir)
+    return BT.risk_model_backtest(Warehouse(spark).table("marts", "mart_readmissions"))

@@ -9,11 +9,10 @@ repeated probe rows are handled like any other row.
 
 Rather than one window partition per key, which would put a patient holding a
 large share of all rows into one task, time is cut into buckets and windows
-run per ``(key, bucket)``.  What crosses a bucket boundary is handled either
-by copying events into the next bucket (look-backs no longer than a bucket)
-or by a second window over one summary row per key and bucket (unbounded
-prefixes and suffixes).  That second table has at most (time span / bucket
-width) rows per key, however many rows the key has.
+run per ``(key, bucket)``.  What crosses a bucket boundary comes from a second
+window over one summary row per key and bucket.  That table has at most (time
+span / bucket width) rows per key, however many rows the key has.  All window
+frames only grow from row to row, so the work is linear in the rows.
 
 Times are compared as microseconds since 1970 (see
 :func:`carespark.functions.epoch_micros`).  Probe rows with a NULL key or
@@ -67,24 +66,20 @@ def attach_window_sums(
 
     * ``lookbacks`` maps an output column to ``(event weight column, length)``:
       the sum of that weight over events with time in ``[t - length, t)``.
-      Each length must be at most ``bucket_width``.
     * ``running`` maps an output column to an event weight column: the sum
       over events with time at or before ``t``.  With +1 at interval starts
       and -1 at their ends it counts the intervals open at ``t``.
 
-    One shuffle on ``(key, bucket)`` carries probes and events together;
-    running totals add a per-key window over bucket summaries.
+    Both are one sweep over time: for a look-back, an event adds its weight
+    right after its time and takes it back when it leaves the window.  So every
+    output is a running total, however many events a window holds.  One
+    shuffle on ``(key, bucket)`` carries probes and events together; a per-key
+    window over bucket totals adds the buckets before.
     """
     keys = list(keys)
     lookbacks = dict(lookbacks or {})
     running = dict(running or {})
-    if any(length > bucket_width for _, length in lookbacks.values()):
-        raise ValueError("look-back windows must not exceed the bucket width")
-    if {w for w, _ in lookbacks.values()} & set(running.values()):
-        raise ValueError("a weight column cannot serve both look-backs and running totals")
     outputs = [*lookbacks, *running]
-    look_w = sorted({w for w, _ in lookbacks.values()})
-    run_w = sorted(set(running.values()))
 
     ok = _valid(keys, probe_time)
     t = epoch_micros(probe_time)
@@ -93,62 +88,38 @@ def attach_window_sums(
     )
 
     te = epoch_micros(event_time)
-    weights = sorted(set(look_w) | set(run_w))
-    ev = events.where(_valid(keys, event_time))
-    own = ev.select(
-        *keys,
-        te.alias(_T),
-        time_bucket(te, bucket_width).alias(_B),
-        F.lit(False).alias(_PROBE),
-        *[F.col(w).cast("long").alias(f"_w_{w}") for w in weights],
+    # When an event changes each output, and by how much.
+    changes = [(o, te, F.col(w)) for o, w in running.items()]
+    for o, (w, length) in lookbacks.items():
+        changes += [(o, te + 1, F.col(w)), (o, te + int(length) + 1, -F.col(w))]
+    steps = F.array(
+        *[
+            F.struct(at.alias(_T), *[(by if o == out else F.lit(0)).cast("long").alias(f"_w_{o}") for o in outputs])
+            for out, at, by in changes
+        ]
+    )
+    nonzero = " OR ".join(f"`_w_{o}` != 0" for o in outputs)
+    own = (
+        events.where(_valid(keys, event_time))
+        .select(*keys, F.inline(steps))
+        .where(nonzero)
+        .withColumns({_B: time_bucket(F.col(_T), bucket_width), _PROBE: F.lit(False)})
+    )
+    u = _union_with_probes(pr, own)
+
+    upto = Window.partitionBy(*keys, _B).orderBy(_T).rangeBetween(Window.unboundedPreceding, 0)
+    result = u.withColumns({f"_in_{o}": F.sum(f"_w_{o}").over(upto) for o in outputs}).where(F.col(_PROBE))
+    # Totals of earlier buckets: one row per key and bucket, taken from the
+    # events in their own bucket plus the buckets that hold probes.
+    totals = own.groupBy(*keys, _B).agg(*[F.sum(f"_w_{o}").alias(f"_tot_{o}") for o in outputs])
+    probe_buckets = pr.select(*keys, _B).distinct().select(*keys, _B, *[F.lit(0).cast("long").alias(f"_tot_{o}") for o in outputs])
+    per_bucket = totals.unionByName(probe_buckets).groupBy(*keys, _B).agg(*[F.sum(f"_tot_{o}").alias(f"_tot_{o}") for o in outputs])
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    before = per_bucket.select(*keys, _B, *[F.sum(f"_tot_{o}").over(earlier).alias(f"_pre_{o}") for o in outputs])
+    result = result.join(before, [*keys, _B], "left").select(
+        *probes.columns,
+        *[(F.coalesce(f"_in_{o}", F.lit(0)) + F.coalesce(f"_pre_{o}", F.lit(0))).cast("long").alias(o) for o in outputs],
     )
-    stacked = own
-    if look_w:
-        # Copies in the next bucket serve look-backs that reach back across
-        # the bucket start; they carry no running weight.
-        stacked = own.unionByName(
-            ev.select(
-                *keys,
-                te.alias(_T),
-                (time_bucket(te, bucket_width) + 1).alias(_B),
-                F.lit(False).alias(_PROBE),
-                *[
-                    (F.col(w).cast("long") if w in look_w else F.lit(0).cast("long")).alias(f"_w_{w}")
-                    for w in weights
-                ],
-            )
-        )
-    u = _union_with_probes(pr, stacked)
-
-    win = Window.partitionBy(*keys, _B).orderBy(_T)
-    cols = {}
-    for out, (w, length) in lookbacks.items():
-        cols[out] = F.coalesce(F.sum(f"_w_{w}").over(win.rangeBetween(-int(length), -1)), F.lit(0))
-    for out, w in running.items():
-        cols[f"_in_{out}"] = F.coalesce(
-            F.sum(f"_w_{w}").over(win.rangeBetween(Window.unboundedPreceding, 0)), F.lit(0)
-        )
-    result = u.withColumns(cols).where(F.col(_PROBE))
-    if running:
-        # Totals of earlier buckets: one row per key and bucket, taken from
-        # the events in their own bucket plus the buckets that hold probes.
-        totals = own.groupBy(*keys, _B).agg(*[F.sum(f"_w_{w}").alias(f"_tot_{o}") for o, w in running.items()])
-        probe_buckets = pr.select(*keys, _B).distinct().select(
-            *keys, _B, *[F.lit(0).cast("long").alias(f"_tot_{o}") for o in running]
-        )
-        per_bucket = totals.unionByName(probe_buckets).groupBy(*keys, _B).agg(
-            *[F.sum(f"_tot_{o}").alias(f"_tot_{o}") for o in running]
-        )
-        earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-        before = per_bucket.select(
-            *keys, _B, *[F.coalesce(F.sum(f"_tot_{o}").over(earlier), F.lit(0)).alias(f"_pre_{o}") for o in running]
-        )
-        result = result.join(before, [*keys, _B], "left")
-        result = result.withColumns(
-            {o: F.col(f"_in_{o}") + F.coalesce(F.col(f"_pre_{o}"), F.lit(0)) for o in running}
-        )
-    result = result.withColumns({o: F.col(o).cast("long") for o in outputs})
-    result = result.select(*probes.columns, *outputs)
 
     missing = probes.where(~ok).withColumns({o: F.lit(0).cast("long") for o in outputs})
     return result.unionByName(missing)
@@ -186,8 +157,9 @@ def attach_next_event(
     )
     u = _union_with_probes(pr, ev)
 
-    win = Window.partitionBy(*keys, _B).orderBy(_T)
-    within = u.withColumn("_within", F.min("_e").over(win.rangeBetween(1, Window.unboundedFollowing)))
+    # Latest first, so that the frame only grows from row to row.
+    after = Window.partitionBy(*keys, _B).orderBy(F.col(_T).desc()).rangeBetween(Window.unboundedPreceding, -1)
+    within = u.withColumn("_within", F.min("_e").over(after))
     # Earliest event of every later bucket: one row per key and bucket, taken
     # from the events plus the buckets that hold probes.
     per_bucket = (
@@ -201,7 +173,7 @@ def attach_next_event(
         *keys,
         _B,
         F.min("_bmin")
-        .over(Window.partitionBy(*keys).orderBy(_B).rowsBetween(1, Window.unboundedFollowing))
+        .over(Window.partitionBy(*keys).orderBy(F.col(_B).desc()).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_later"),
     )
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

@@ -18,6 +18,7 @@ from carespark.plans import build as B
 from carespark.plans import quality as Q
 from carespark.plans import reconcile as C
 from carespark.plans.model import Relations
+from carespark.plans.quarantine import check_rows, kept_rows, quarantined_rows
 from carespark.plans.report import report_document, risk_model_report
 from carespark.plans.risk import RiskModels, risk_features
 from carespark.sources.export import Export
@@ -27,10 +28,6 @@ from carespark.sources.warehouse import Warehouse, new_build_id
 STAGES = ("load", "build", "reconcile", "model")
 
 
-class StageFailed(RuntimeError):
-    """A pipeline stage failed after writing its report."""
-
-
 @dataclass
 class RunReport:
     run_id: str
@@ -54,9 +51,34 @@ def load_stage(warehouse: Warehouse, export: Export) -> DataFrame:
     return B.ingest_raw(warehouse, export)
 
 
+def kept_measures_stage(warehouse: Warehouse, settings: Settings = DEFAULT) -> DataFrame:
+    """Yearly measures from the loaded tables, without the rows that break the declared data tests.
+
+    Those rows are stored with a reason (``checks.quarantined_rows``).  The
+    tests then run on everything built from the others; their outcome is
+    stored (``checks.kept_rows``) before a failure ends the stage.  The
+    returned measures are those of ``marts.kept_quality_measures``.
+    """
+    check_rows(warehouse)
+    warehouse.replace_table("checks", "quarantined_rows", quarantined_rows(warehouse))
+    relations = Relations(kept_rows(warehouse), settings, store=warehouse.snapshot)
+    mart = warehouse.snapshot(relations.mart_readmissions, "mart_readmissions")
+    measures = Relations(kept_rows(warehouse), settings, {**relations.stored, "mart_readmissions": mart}).mart_quality_measures
+    build_id = new_build_id()
+    path = warehouse.stage("marts", "kept_quality_measures", measures, build_id)
+    built = {name: getattr(relations, name) for name in (*B.STAGING, "int_inpatient_stays")}
+    built |= {"mart_readmissions": mart, "mart_quality_measures": warehouse.spark.read.parquet(path)}
+    tests = warehouse.spark.read.parquet(warehouse.replace_table("checks", "kept_rows", Q.test_summaries(built, settings)))
+    failed = [r["check"] for r in tests.where("failures > 0").collect()]
+    if failed:
+        raise Q.QualityGateFailed("tests fail on the kept rows: " + ", ".join(failed))
+    warehouse.publish({("marts", "kept_quality_measures"): path})
+    return warehouse.spark.read.parquet(path)
+
+
 def reconcile_stage(warehouse: Warehouse, export: Export, out_dir: str) -> DataFrame:
     staging = {n: warehouse.table("staging", n) for n in B.STAGING}
-    counts = C.reconcile_row_counts(export.table, lambda t: warehouse.table("raw", t), staging)
+    counts = C.reconcile_row_counts(export.table, warehouse.raw, staging)
     cost = C.reconcile_claim_cost(export.table("encounters"), staging["stg_encounters"])
     report = C.reconciliation_report(counts, cost)
     report = warehouse.spark.createDataFrame(report.collect(), report.schema)
@@ -131,12 +153,3 @@ def run_quality_gate(summary: DataFrame) -> DataFrame:
         failed = [r["check"] for r in summary.where(~F.col("passed")).select("check").collect()]
         raise Q.QualityGateFailed("quality gate failed: " + ", ".join(failed))
     return summary
-
-
-def relations_from_warehouse(warehouse: Warehouse, settings: Settings = DEFAULT) -> Relations:
-    """Relations that read the published layers instead of recomputing them."""
-    overrides = {n: warehouse.table("staging", n) for n in B.STAGING}
-    for name, layer, _ in B.BUILT:
-        if warehouse.exists(layer, name):
-            overrides[name] = warehouse.table(layer, name)
-    return Relations(lambda t: warehouse.table("raw", t), settings, overrides)

@@ -24,7 +24,7 @@ from carespark.plans.model import Relations
 from carespark.plans.quality import declared_tests
 from carespark.plans.staging import SPECS, procedures_view_sql, staging_view_sql
 from carespark.sources.code_lists import CODE_LISTS
-from carespark.sources.export import EXPORT_TABLES, Export
+from carespark.sources.export import EXPORT_TABLES, Export, present
 from carespark.sources.warehouse import Warehouse, new_build_id
 
 STAGING = (
@@ -68,12 +68,12 @@ def ingest_raw(
 
     Every table is written before any is published: if one table fails to
     read (for example a CSV record with the wrong number of fields), the
-    earlier raw tables stay as they were.
+    earlier raw tables stay as they were.  An optional table that the export
+    doesn't have is gone afterwards, like all of the previous load.
     """
     build_id = build_id or new_build_id()
-    staged = {t: warehouse.stage("raw", t, export.table(t), build_id) for t in tables}
-    for t, path in staged.items():
-        warehouse.publish("raw", t, path)
+    staged = {t: warehouse.stage("raw", t, df, build_id) for t, df in present(export.table, *tables).items()}
+    warehouse.publish({("raw", t): staged.get(t) for t in tables})
     spark = warehouse.spark
     return union_all(
         [
@@ -146,7 +146,7 @@ def build_warehouse(
     With ``run_tests`` each relation's declared tests run right after it is
     built and every relation downstream of a failing test is skipped.  With
     ``publish`` the new table versions replace the published ones together
-    at the end; otherwise they stay staged (unpublished) in the result.
+    at the end, unless a test failed; otherwise they stay staged (unpublished) in the result.
     ``count_rows`` adds each relation's row count to the outcome rows.
     """
     spark = warehouse.spark
@@ -177,7 +177,7 @@ def build_warehouse(
         ):
             record(name, "skipped", None, None)
             continue
-        model = Relations(lambda t: warehouse.table("raw", t), settings, overrides=rel)
+        model = Relations(warehouse.raw, settings, overrides=rel)
         path = warehouse.stage(layer, name, getattr(model, name), result.build_id)
         result.staged[name] = (layer, path)
         rel[name] = spark.read.parquet(path)
@@ -185,14 +185,13 @@ def build_warehouse(
 
     for name, path in store_code_lists(warehouse, result.build_id).items():
         result.staged[name] = ("reference", path)
-    if publish:
+    if publish and result.passed:
         publish_staged(warehouse, result)
     return result
 
 
 def publish_staged(warehouse: Warehouse, result: BuildResult) -> None:
-    for name, (layer, path) in result.staged.items():
-        warehouse.publish(layer, name, path)
+    warehouse.publish({(layer, name): path for name, (layer, path) in result.staged.items()})
 
 
 def materialize_layers(warehouse: Warehouse, settings: Settings = DEFAULT) -> DataFrame:

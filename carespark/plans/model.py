@@ -19,6 +19,7 @@ from carespark.plans import measures as M
 from carespark.plans import readmissions as R
 from carespark.plans import staging as S
 from carespark.plans import stays as T
+from carespark.sources.export import present
 
 
 class Relations:
@@ -44,6 +45,7 @@ class Relations:
         self.settings = settings
         self._overrides = dict(overrides or {})
         self._store = store
+        self.stored: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         return self._raw(name) if callable(self._raw) else self._raw[name]
@@ -54,8 +56,8 @@ class Relations:
     def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
-        df = build()
-        return self._store(df, name) if self._store else df
+        self.stored[name] = self._store(build(), name) if self._store else build()
+        return self.stored[name]
 
     # staging
     @cached_property
@@ -82,7 +84,7 @@ class Relations:
     def stg_procedures(self) -> DataFrame:
         return self._get(
             "stg_procedures",
-            lambda: S.stg_procedures(self.raw("procedures"), self.raw("legacy_procedures")),
+            lambda: S.stg_procedures(*present(self.raw, "procedures", "legacy_procedures").values()),
         )
 
     # intermediate

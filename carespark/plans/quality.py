@@ -162,16 +162,6 @@ def test_summaries(rel: Mapping[str, DataFrame], settings: Settings = DEFAULT) -
     ).select("check", "relation", "failures")
 
 
-def tests_of(relation: str) -> list[str]:
-    """Names of the declared tests that belong to one relation."""
-    names = [f"unique:{r}.{c}" for r, c in UNIQUE if r == relation]
-    names += [f"not_null:{r}.{c}" for r, c in NOT_NULL if r == relation]
-    names += [f"relationships:{r}.{c}" for r, c in RELATIONSHIPS if r == relation]
-    names += [f"accepted_values:{r}.{c}" for r, c, _ in ACCEPTED_VALUES if r == relation]
-    names += [n for n, owner in RELATION_TESTS if owner == relation]
-    return names
-
-
 def gate_summary(tests: DataFrame, reconciliation: DataFrame) -> DataFrame:
     """Quality gate: test failures plus reconciliation outcomes, with one verdict.
 

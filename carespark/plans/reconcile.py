@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carespark.operators.checks import union_all
+from carespark.sources.export import present
 
 # Source tables reconciled, with the raw tables and staging relation that hold them.
 RECONCILED: tuple[tuple[str, tuple[str, ...], str], ...] = (
@@ -46,8 +47,8 @@ def reconcile_row_counts(
     """
     parts = []
     for table, sources, stg in RECONCILED:
-        csv = union_all([_count(source(s), table) for s in sources]).groupBy("_t").agg(F.sum("n").alias("csv_rows"))
-        rawc = union_all([_count(raw(s), table) for s in sources]).groupBy("_t").agg(F.sum("n").alias("raw_rows"))
+        csv = union_all([_count(df, table) for df in present(source, *sources).values()]).groupBy("_t").agg(F.sum("n").alias("csv_rows"))
+        rawc = union_all([_count(df, table) for df in present(raw, *sources).values()]).groupBy("_t").agg(F.sum("n").alias("raw_rows"))
         stgc = _count(staging[stg], table).withColumnRenamed("n", "staging_rows")
         parts.append(csv.join(rawc, "_t").join(stgc, "_t"))
     rows = union_all(parts)

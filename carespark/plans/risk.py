@@ -53,8 +53,8 @@ class BoostingParams:
     seed: int = 42
 
 
-def risk_features(mart: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
-    """(encounter_id, patient_id, features array<double>, label) per mart row."""
+def risk_features(mart: DataFrame, features: tuple[str, ...] = FEATURES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(encounter_id, patient_id, features array<double>, label) per mart row, and the columns in ``keep``."""
     female = F.when(F.col("gender").isNull(), F.lit(None).cast("double")).otherwise(
         F.when(F.col("gender") == "F", F.lit(1.0)).otherwise(F.lit(0.0))
     )
@@ -66,6 +66,7 @@ def risk_features(mart: DataFrame, features: tuple[str, ...] = FEATURES) -> Data
         "patient_id",
         F.array(*[value[f] for f in features]).alias("features"),
         F.when(F.col("readmitted_30d"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("label"),
+        *keep,
     )
 
 
@@ -131,14 +132,6 @@ def complete_rows(features: DataFrame) -> DataFrame:
     return features.where(F.forall("features", lambda x: x.isNotNull()))
 
 
-def _fold_ids(settings: Settings) -> list[int | None]:
-    return [*range(settings.folds), None]
-
-
-def _training_filter(fold: int | None) -> Column:
-    return F.lit(True) if fold is None else (F.col("fold") != fold) | F.col("fold").isNull()
-
-
 def standardize_features(
     folded: DataFrame, settings: Settings = DEFAULT, features: tuple[str, ...] = FEATURES
 ) -> DataFrame:

@@ -1,11 +1,13 @@
 """A catalog-backed warehouse whose tables are replaced whole.
 
-Every write goes to a fresh folder ``<root>/<schema>/<relation>/<build id>``;
-only when the data is completely written is the catalog entry pointed at it
-(``ALTER TABLE ... SET LOCATION``, or ``CREATE TABLE ... LOCATION`` the first
-time).  Readers therefore see either the previous version or the new one,
-never a partly written table, and a build that stops half way leaves the
-published tables untouched.  Views are catalog views over stored tables.
+Every write goes to a fresh folder ``<root>/<schema>/<relation>/<build id>``.
+Tables that belong together are published together, by one file in
+``<root>/published`` that names all their folders.  A file appears whole or not
+at all, so :meth:`Warehouse.version` never mixes tables of two builds, also
+after a stop while publishing.  Then the catalog entries are pointed at the
+same folders, for use by name in SQL; :meth:`Warehouse.sync` does that again
+after a stop, and in a new session whose catalog doesn't know the tables yet.
+Views are catalog views over stored tables.
 
 The root defaults to ``<spark.sql.warehouse.dir>/carespark``, which on a
 cluster is the shared warehouse location.  Superseded build folders are kept;
@@ -15,10 +17,16 @@ removes what it wrote in the same run.
 
 from __future__ import annotations
 
+import time
 import uuid
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from carespark.sources.export import MissingTable
 
 LAYERS = ("raw", "staging", "reference", "intermediate", "marts", "checks", "reports")
 
@@ -28,6 +36,22 @@ def new_build_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+class Version:
+    """The tables published at one time; later publishing doesn't change what it reads."""
+
+    def __init__(self, spark: SparkSession, paths: Mapping[tuple[str, str], str]):
+        self.spark = spark
+        self.paths = dict(paths)
+
+    def table(self, schema: str, relation: str) -> DataFrame:
+        if (schema, relation) not in self.paths:
+            raise MissingTable(f"no table {schema}.{relation} is published")
+        return self.spark.read.parquet(self.paths[schema, relation])
+
+    def raw(self, name: str) -> DataFrame:
+        return self.table("raw", name)
+
+
 class Warehouse:
     """Named schemas of tables and views with atomic replacement."""
 
@@ -57,8 +81,35 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def publish(self, schema: str, relation: str, path: str) -> None:
-        """Point the catalog table at a completely written folder.
+    def publish(self, tables: Mapping[tuple[str, str], str | None]) -> None:
+        """Replace all of ``tables`` at once: (schema, relation) to its written folder, or ``None`` to withdraw it."""
+        at = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        rows = [(at, schema, relation, path) for (schema, relation), path in tables.items()]
+        log = self.spark.createDataFrame(rows, "published string, schema string, relation string, path string")
+        log.coalesce(1).write.mode("append").parquet(f"{self.root}/published")
+        for (schema, relation), path in tables.items():
+            self._point(schema, relation, path)
+
+    def version(self) -> Version:
+        """What is published now."""
+        try:
+            log = self.spark.read.parquet(f"{self.root}/published")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return Version(self.spark, {})
+        latest = log.groupBy("schema", "relation").agg(F.max(F.struct("published", "path")).alias("latest"))
+        rows = latest.where("latest.path IS NOT NULL").select("schema", "relation", "latest.path").collect()
+        return Version(self.spark, {(schema, relation): path for schema, relation, path in rows})
+
+    def sync(self) -> Warehouse:
+        """Point the catalog's tables at what is published."""
+        for (schema, relation), path in self.version().paths.items():
+            self._point(schema, relation, path)
+        return self
+
+    def _point(self, schema: str, relation: str, path: str | None) -> None:
+        """Point the catalog table at a completely written folder, or drop the entry; files stay.
 
         ``CREATE TABLE IF NOT EXISTS`` followed by ``ALTER TABLE ... SET
         LOCATION`` is safe when several jobs publish the same relation at
@@ -66,6 +117,9 @@ class Warehouse:
         """
         self.ensure_schema(schema)
         name = self.name(schema, relation)
+        if path is None:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            return
         if self.exists(schema, relation):
             if self.kind(schema, relation) == "view":
                 self.spark.sql(f"DROP VIEW IF EXISTS {name}")
@@ -78,7 +132,7 @@ class Warehouse:
     def replace_table(self, schema: str, relation: str, df: DataFrame, build_id: str | None = None) -> str:
         """Write and publish in one step; returns the folder of the new version."""
         path = self.stage(schema, relation, df, build_id or new_build_id())
-        self.publish(schema, relation, path)
+        self.publish({(schema, relation): path})
         return path
 
     def define_view(self, schema: str, relation: str, select_sql: str) -> None:
@@ -102,6 +156,12 @@ class Warehouse:
     def table(self, schema: str, relation: str) -> DataFrame:
         return self.spark.table(self.name(schema, relation))
 
+    def raw(self, name: str) -> DataFrame:
+        """A loaded table as it was exported."""
+        if not self.exists("raw", name):
+            raise MissingTable(f"no table {name} is loaded")
+        return self.table("raw", name)
+
     def kind(self, schema: str, relation: str) -> str:
         rows = (
             self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(schema, relation)}")

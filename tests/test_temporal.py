@@ -7,6 +7,7 @@ widths force windows to cross many bucket boundaries.
 from __future__ import annotations
 
 import random
+import time
 from datetime import datetime, timedelta
 
 import pytest
@@ -39,7 +40,7 @@ def test_window_sums_match_brute_force(spark, seed, bucket_hours):
     ev = spark.createDataFrame(events, "k string, t timestamp_ntz, w_run int, w_look int")
     pr = spark.createDataFrame(probes, "pid string, k string, at timestamp_ntz")
     width = bucket_hours * HOUR
-    look = min(width, 5 * HOUR)
+    look = 5 * HOUR
     out = attach_window_sums(
         pr, ev, ["k"], "at", "t", width, lookbacks={"back": ("w_look", look)}, running={"run": "w_run"}
     )
@@ -69,11 +70,18 @@ def test_next_event_matches_brute_force(spark, seed, bucket_hours):
         assert r.nxt == (min(later) if later else None), r.pid
 
 
-def test_lookback_longer_than_bucket_is_refused(spark):
-    ev = spark.createDataFrame([("a", BASE, 1)], "k string, t timestamp_ntz, w int")
-    pr = spark.createDataFrame([("a", BASE)], "k string, at timestamp_ntz")
-    with pytest.raises(ValueError):
-        attach_window_sums(pr, ev, ["k"], "at", "t", HOUR, lookbacks={"x": ("w", 2 * HOUR)})
+def test_very_many_events_of_one_key_in_one_bucket(spark):
+    """Work must not grow with the number of events in a window: 200,000 events, each second one."""
+    n = 200_000
+    at = F.timestamp_add("SECOND", F.col("id"), F.lit(BASE).cast("timestamp_ntz"))
+    events = spark.range(n).select(F.lit("a").alias("k"), at.alias("t"), F.lit(1).alias("w"), F.lit(1).alias("r"))
+    started = time.monotonic()
+    sums = attach_window_sums(events.select("k", "t"), events, ["k"], "t", "t", 24 * 31 * HOUR, {"back": ("w", 24 * HOUR)}, {"run": "r"})
+    following = attach_next_event(sums, events.select("k", F.col("t").alias("e")), ["k"], "t", "e", "next", 24 * 31 * HOUR)
+    row = following.agg(F.sum("back"), F.sum("run"), F.count("next")).first()
+    day = 86_400
+    assert tuple(row) == (day * (day - 1) // 2 + (n - day) * day, n * (n + 1) // 2, n - 1)
+    assert time.monotonic() - started < 60
 
 
 def test_plan_has_no_nested_loop_join_over_facts(spark):
