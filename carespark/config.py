@@ -37,6 +37,8 @@ class Settings:
     # tasks in the temporal operators.  Wider buckets mean fewer, larger
     # window partitions.
     time_bucket_days: int = 30
+    # Partitions of the tables that are kept up to date by patient.
+    patient_parts: int = 16
     # Cross-validation of the risk models.
     folds: int = 5
     seed: int = 42

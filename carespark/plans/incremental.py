@@ -2,12 +2,14 @@
 
 * :func:`merge_stays` upserts a batch of encounters into the stays table by
   encounter id and recomputes the next unplanned admission only for the
-  patients the batch touched.
+  patients the batch touched; :func:`upsert_stays` does so in a stored table
+  and replaces only the partitions of these patients.
 * Measures are kept as per-patient contributions (numerator and denominator
   of each measure, year and patient).  Every measure is a sum over patients,
   so a refresh recomputes the contributions of the affected patients only,
   swaps them into the contribution table, and re-aggregates; the published
-  mart equals a full rebuild.  Affected patients are those with new rows of
+  mart equals a full rebuild.  :class:`StoredMeasures` replaces only the
+  affected partitions, and only the years whose measures changed.  Affected patients are those with new rows of
   any table, plus, when the data end moves, those whose stays were waiting
   for their follow-up window to close.
 """
@@ -24,6 +26,8 @@ from carespark.plans import measures as M
 from carespark.plans.model import Relations
 from carespark.plans.staging import stg_encounters as type_encounters
 from carespark.plans.stays import STAY_COLUMNS, inpatient_stays, next_unplanned_admission
+from carespark.sources.partitioned import PartitionedTable, by_patient
+from carespark.sources.warehouse import Warehouse
 
 CONTRIBUTION_COLUMNS = ["measure_id", "measurement_year", "patient_id", "numerator", "denominator"]
 
@@ -36,14 +40,15 @@ def merge_stays(
 ) -> DataFrame:
     """Stays table after upserting a batch of typed encounters by encounter id.
 
-    A re-sent encounter replaces its earlier row.  Next admissions are
+    A re-sent encounter replaces its earlier row, also when it is no
+    inpatient stay any more.  Next admissions are
     recomputed for every patient with a new or replaced stay; all other rows
     are kept as they were.
     """
     new = inpatient_stays(encounters, procedures, settings).dropDuplicates(["encounter_id"])
     if current is None:
         return next_unplanned_admission(new, settings)
-    new_ids = new.select("encounter_id")
+    new_ids = encounters.select("encounter_id").distinct()
     replaced = current.join(new_ids, "encounter_id", "left_semi")
     touched = (
         new.select("patient_id").unionByName(replaced.select("patient_id")).where(F.col("patient_id").isNotNull())
@@ -58,6 +63,23 @@ def merge_stays(
     return merged.select(*STAY_COLUMNS, "next_unplanned_admitted_at")
 
 
+def stays_table(warehouse: Warehouse, settings: Settings = DEFAULT) -> PartitionedTable:
+    return PartitionedTable(warehouse, "intermediate", "stays_by_patient", by_patient(settings.patient_parts))
+
+
+def upsert_stays(table: PartitionedTable, encounters: DataFrame, procedures: DataFrame, settings: Settings = DEFAULT) -> set[int]:
+    """Merge a batch of typed encounters into the stored stays; returns the partitions rewritten."""
+    stored = table.read()
+    touched = encounters.where("encounter_class = 'inpatient'").select("patient_id")
+    if stored is not None:
+        # Rows replaced by the batch may belong to other patients than their new ones.
+        touched = touched.unionByName(stored.join(encounters.select("encounter_id").distinct(), "encounter_id", "left_semi").select("patient_id"))
+    parts = table.parts_of(touched)
+    if parts:
+        table.replace(merge_stays(table.read(parts), encounters, procedures, settings), parts)
+    return parts
+
+
 def measure_contributions(rel: Relations) -> DataFrame:
     """Numerator and denominator of every measure per (measure, year, patient)."""
     readmit = rel.mart_readmissions.groupBy(
@@ -220,3 +242,45 @@ def refresh_contributions(
 
 def data_end_of(raw_encounters: DataFrame) -> DataFrame:
     return type_encounters(raw_encounters).agg(F.max("ended_at").alias("data_end_at"))
+
+
+class StoredMeasures:
+    """The yearly measures with what they are made of, kept up to date in a warehouse."""
+
+    def __init__(self, warehouse: Warehouse, settings: Settings = DEFAULT):
+        self.warehouse, self.settings = warehouse, settings
+        self.contributions = PartitionedTable(warehouse, "intermediate", "measure_contributions", by_patient(settings.patient_parts))
+        self.mart = PartitionedTable(warehouse, "marts", "measures_by_year", lambda: F.col("measurement_year"))
+
+    def build(self, raw: Mapping[str, DataFrame]) -> None:
+        """Store the measures of a first load."""
+        self.contributions.replace(measure_contributions(Relations(raw, self.settings)))
+        self._publish(data_end_of(raw["encounters"]))
+
+    def refresh(self, earlier: Mapping[str, DataFrame], batch: Mapping[str, DataFrame]) -> tuple[set[int], set[int]]:
+        """Add a batch of new raw rows; returns the patient partitions and the years replaced."""
+        combined = {t: earlier[t].unionByName(batch[t]) for t in earlier}
+        old_end = self.warehouse.snapshot(data_end_of(earlier["encounters"]), "data_end")
+        new_end = self.warehouse.snapshot(data_end_of(combined["encounters"]), "data_end")
+        affected = self.warehouse.snapshot(
+            affected_patients(batch, combined["encounters"], old_end, new_end, self.settings), "affected_patients"
+        )
+        parts = self.contributions.parts_of(affected)
+        if parts:
+            current = self.contributions.read(parts)
+            if current is None:
+                current = self.contributions.read().limit(0)
+            self.contributions.replace(refresh_contributions(current, combined, affected, new_end, self.settings), parts)
+        return parts, self._publish(new_end)
+
+    def _publish(self, data_end: DataFrame) -> set[int]:
+        """Replace the years whose measures differ from the stored ones."""
+        measures = self.warehouse.snapshot(measures_from_contributions(self.contributions.read(), data_end, self.settings), "measures")
+        stored = self.mart.read()
+        if stored is None:
+            changed = self.mart.parts_of(measures)
+        else:
+            changed = self.mart.parts_of(measures.exceptAll(stored).unionByName(stored.exceptAll(measures)))
+        if changed:
+            self.mart.replace(measures.where(F.col("measurement_year").isin(changed)), changed)
+        return changed

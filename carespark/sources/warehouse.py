@@ -115,6 +115,8 @@ class Warehouse:
         LOCATION`` is safe when several jobs publish the same relation at
         once: the last pointer set wins and no reader sees a missing table.
         """
+        if "/" in relation:  # one partition of a table has no catalog entry
+            return
         self.ensure_schema(schema)
         name = self.name(schema, relation)
         if path is None:
