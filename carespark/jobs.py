@@ -8,11 +8,14 @@ are what the command line and schedulers call.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carespark.config import DEFAULT, Settings
 from carespark.plans import approx as AP
 from carespark.plans import backtest as BT
+from carespark.plans import breakdowns as BD
 from carespark.plans import build as B
 from carespark.plans import care_gaps as CG
 from carespark.plans import chains as CH
@@ -26,6 +29,7 @@ from carespark.plans import risk as RK
 from carespark import pipeline as PL
 from carespark.sources import reports as RE
 from carespark.plans.model import Relations
+from carespark.plans.staging import MEDICATIONS, stage
 from carespark.sources.export import Export
 from carespark.sources.warehouse import Warehouse, new_build_id
 
@@ -483,3 +487,53 @@ def risk_model_backtest(spark: SparkSession, export_dir: str) -> DataFrame:
     """How well a model fitted before each year ranks that year's stays, from the stored mart."""
     mart_readmissions(spark, export_dir)
     return BT.risk_model_backtest(Warehouse(spark).table("marts", "mart_readmissions"))
+
+
+# Breakdowns -------------------------------------------------------------------
+
+
+def readmission_rate_by_organization(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Unplanned 30-day readmission rate per admitting organization and year."""
+    r = relations(spark, export_dir, stored=True)
+    return BD.readmission_rate_by_organization(r.index_stays, r.stg_encounters, r.raw("organizations"), r.measurement_years)
+
+
+def condition_prevalence_by_year(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Share of active patients with each chronic condition, per year."""
+    r = relations(spark, export_dir)
+    return BD.condition_prevalence_by_year(r.active_patients, r.int_patient_chronic_conditions, r.measurement_years)
+
+
+def stay_cost_summary(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Claim cost of index stays and of their readmissions, per discharge year."""
+    r = relations(spark, export_dir, stored=True)
+    return BD.stay_cost_summary(r.index_stays, r.int_inpatient_stays)
+
+
+def measure_trend_by_payer(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The yearly quality measures for each payer's patients."""
+    mart = mart_readmissions(spark, export_dir)
+    r = relations(spark, export_dir, stored=True)
+    cohorts = (r.diabetes_cohort, r.latest_hba1c, r.hypertension_cohort, r.latest_bp)
+    return BD.measure_trend_by_payer(mart, r.stg_encounters, *cohorts, r.measurement_years, r.raw("payers"))
+
+
+def risk_adjusted_readmissions(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Each organization's readmissions beside the number expected for its patients."""
+    mart = mart_readmissions(spark, export_dir)
+    r = relations(spark, export_dir)
+    return BD.risk_adjusted_readmissions(mart, r.stg_encounters, r.raw("organizations"))
+
+
+def medication_adherence(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Share of days covered by medication for a chronic condition, per patient and year."""
+    r = relations(spark, export_dir)
+    with_reason = replace(MEDICATIONS, columns=(*MEDICATIONS.columns, ("reason_code", "reasoncode")))
+    return BD.medication_adherence(stage(r.raw("medications"), with_reason), r.patient_year_age, r.measurement_years)
+
+
+def readmission_free_curve(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Share of stays without an unplanned readmission by each day after discharge."""
+    r = relations(spark, export_dir, stored=True)
+    end = R.data_end(r.stg_encounters)
+    return BD.readmission_free_curve(r.int_inpatient_stays, r.stg_patients, r.int_patient_chronic_conditions, end)
