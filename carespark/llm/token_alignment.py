@@ -32,9 +32,9 @@ from carespark.llm.scratch import Scratch
 from carespark.llm.token_counts import SPACE, check_pieces
 from carespark.llm.words import slices
 
-BLOCK_BYTES = 4 << 20
-KEPT_WORDS = 300_000
-LEARNED_AT_ONCE = 20_000
+BLOCK_BYTES = 2 << 20
+KEPT_WORDS = 150_000
+LEARNED_AT_ONCE = 10_000
 MERGE_STEPS = 1 << 16
 # A space after other white space belongs to the word before it: the first tokenizer may join them.
 _WORD = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*")
@@ -107,20 +107,29 @@ class Aligner:
         self.size_b = self._b.get_piece_size()
         self._bytes_b = [self._piece_bytes(i) for i in range(self.size_b)]
         self._blank = self._b.encode("a ")[-1:]
-        self.clear()
-
-    def _piece_bytes(self, i: int) -> bytes:
-        piece = self._b.id_to_piece(i)
-        return bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace(SPACE, " ").encode()
-
-    def clear(self) -> None:
         self.numbers = _Numbers()
+        self.uses = np.empty(0, np.int64)
         self.groups: list[str | None] = []
         self.measures = np.empty((0, 4), np.int64)
         self.pair_first = np.zeros(1, np.int64)
         self.pairs = np.empty(0, np.int64)
         self.pair_links = np.empty(0, np.int64)
 
+    def _piece_bytes(self, i: int) -> bytes:
+        piece = self._b.id_to_piece(i)
+        return bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace(SPACE, " ").encode()
+
+    def forget(self, kept: int) -> None:
+        """Drop all but the ``kept`` most used words; dropped ones are learned again when they come back."""
+        best = np.sort(np.argsort(-self.uses, kind="stable")[:kept])
+        words = list(self.numbers)
+        self.numbers = _Numbers((words[i], n) for n, i in enumerate(best.tolist()))
+        self.groups = [self.groups[i] for i in best.tolist()]
+        self.uses, self.measures = self.uses[best], self.measures[best]
+        counts = self.pair_first[best + 1] - self.pair_first[best]
+        at = _ranges(self.pair_first[best], counts)
+        self.pair_first, self.pairs, self.pair_links = _first(counts), self.pairs[at], self.pair_links[at]
+
     def learn(self) -> None:
         """Align the words numbered since the last call."""
         new = list(islice(self.numbers, len(self.groups), None))
@@ -173,6 +182,7 @@ class Aligner:
         self.pairs = np.concatenate((self.pairs, codes[at]))
         self.pair_links = np.concatenate((self.pair_links, np.diff(at, append=len(codes))))
         self.measures = np.concatenate((self.measures, np.stack((n_a, n_b, n_groups, word_links), 1)))
+        self.uses = np.concatenate((self.uses, np.zeros(len(words), np.int64)))
 
 
 @lru_cache(maxsize=1)
@@ -200,10 +210,11 @@ def _cell(value: object) -> pa.Array:
 def _block(texts: list[str | None], known: Aligner) -> dict[str, object]:
     """Measures and group digests of texts, the pairs in them, and in how many texts each pair is."""
     if len(known.numbers) > KEPT_WORDS:
-        known.clear()
+        known.forget(KEPT_WORDS // 2)
     number = known.numbers.__getitem__
     uses = [np.fromiter(map(number, _WORD.findall(" " + text)), np.int64) if text else np.empty(0, np.int64) for text in texts]
     known.learn()
+    known.uses += np.bincount(np.concatenate([*uses, np.empty(0, np.int64)]), minlength=len(known.uses))
     digests = []
     for i, use in enumerate(uses):
         groups = list(map(known.groups.__getitem__, use.tolist()))

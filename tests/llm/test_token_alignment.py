@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from carespark.llm.token_alignment import align_tokens, shared_ends
+from carespark.llm.token_alignment import Aligner, _block, align_tokens, shared_ends
 from tests.llm.conftest import prose
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
@@ -73,6 +73,18 @@ def test_equals_aligning_whole_texts(documents):
     assert align_tokens(documents([]), *FILES).collect() == []
 
 
+def test_forgotten_words_are_learned_again():
+    with open(FILES[0], encoding="utf-8") as a, open(FILES[1], "rb") as b:
+        known = Aligner(a.read(), b.read())
+    texts = [text for text in ODD if text] * 2
+    expected = _block(texts, known)
+    for kept in (0, 1, 40, 10**6):
+        known.forget(kept)
+        assert len(known.numbers) == len(known.groups) == len(known.uses) <= kept
+        found = _block(texts, known)
+        assert all(np.array_equal(found[m], expected[m]) for m in ("digests", "n_a", "n_b", "n_groups", "n_links", "pairs", "texts"))
+
+
 def test_shared_ends_don_t_depend_on_the_pieces():
     pick = random.Random(4)
     for steps in (1, 2, 3, 7, 1000):
