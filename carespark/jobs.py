@@ -265,8 +265,9 @@ def reconcile_claim_cost(spark: SparkSession, export_dir: str) -> DataFrame:
 
 
 def reconciliation_report(spark: SparkSession, export_dir: str) -> DataFrame:
-    counts, cost = _reconciliation(spark, export_dir)
-    return C.reconciliation_report(counts, cost)
+    """Load the export and compare the warehouse with it; the report is also written as one document."""
+    warehouse, export, _ = _loaded(spark, export_dir)
+    return PL.reconcile_stage(warehouse, export, PL.reports_dir(warehouse, new_build_id()))
 
 
 def quality_gate(spark: SparkSession, export_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -77,6 +77,8 @@ def kept_measures_stage(warehouse: Warehouse, settings: Settings = DEFAULT) -> D
 
 
 def reconcile_stage(warehouse: Warehouse, export: Export, out_dir: str) -> DataFrame:
+    """Compare the loaded tables, as they are, with the export; the report is also written as one JSON document."""
+    B.define_staging_views(warehouse)  # a new session's catalog may not have them
     staging = {n: warehouse.table("staging", n) for n in B.STAGING}
     counts = C.reconcile_row_counts(export.table, warehouse.raw, staging)
     cost = C.reconcile_claim_cost(export.table("encounters"), staging["stg_encounters"])
