@@ -196,33 +196,26 @@ def mart_quality_measures(spark: SparkSession, export_dir: str) -> DataFrame:
 # Data tests and reconciliation ----------------------------------------------
 
 
-def _checked(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
+def _checked(spark: SparkSession, export_dir: str, tests: tuple[tuple, ...]) -> dict[str, DataFrame]:
+    """The relations that some declared tests read; no others are built."""
     r = relations(spark, export_dir, stored=True)
-    return {
-        "stg_patients": r.stg_patients,
-        "stg_encounters": r.stg_encounters,
-        "stg_conditions": r.stg_conditions,
-        "stg_observations": r.stg_observations,
-        "int_inpatient_stays": r.int_inpatient_stays,
-        "mart_readmissions": r.mart_readmissions,
-        "mart_quality_measures": r.mart_quality_measures,
-    }
+    return {name: getattr(r, name) for name in {"stg_patients", *(test[0] for test in tests)}}
 
 
 def check_unique(spark: SparkSession, export_dir: str) -> DataFrame:
-    return Q.check_unique(_checked(spark, export_dir))
+    return Q.check_unique(_checked(spark, export_dir, Q.UNIQUE))
 
 
 def check_not_null(spark: SparkSession, export_dir: str) -> DataFrame:
-    return Q.check_not_null(_checked(spark, export_dir))
+    return Q.check_not_null(_checked(spark, export_dir, Q.NOT_NULL))
 
 
 def check_relationships(spark: SparkSession, export_dir: str) -> DataFrame:
-    return Q.check_relationships(_checked(spark, export_dir))
+    return Q.check_relationships(_checked(spark, export_dir, Q.RELATIONSHIPS))
 
 
 def check_accepted_values(spark: SparkSession, export_dir: str) -> DataFrame:
-    return Q.check_accepted_values(_checked(spark, export_dir))
+    return Q.check_accepted_values(_checked(spark, export_dir, Q.ACCEPTED_VALUES))
 
 
 def check_measure_grain(spark: SparkSession, export_dir: str) -> DataFrame:
