@@ -1,12 +1,14 @@
 """Groups of similar items from buckets of candidates, without comparing all pairs of a bucket.
 
-1. In each bucket, every item is compared with the bucket's first.
+1. In each bucket, every item is compared with the most central one: the one
+   that shares most buckets with most others.  Among edited copies of one
+   original, that is the copy nearest to it, to which most others are similar.
 2. The links found join items to groups.
 3. Where a bucket still holds items of different groups, those are compared
-   with each other.
+   with each other if their outlines, short summaries of each item, allow it.
 
-So no two candidates stay in different groups unless they were compared and
-found different, while thousands of copies in one group never meet.
+So no two candidates stay in different groups unless they were compared or
+their outlines ruled them out, while thousands of copies in one group never meet.
 """
 
 from __future__ import annotations
@@ -23,27 +25,28 @@ from carespark.operators.graph import connected_components
 
 def group_similar(
     buckets: DataFrame,
+    outlines: DataFrame,
+    plausible: Callable[[Column, Column], Column],
     details_of: Callable[[DataFrame], DataFrame],
     similar: Callable[[object, object], bool],
     scratch: Scratch,
     links: DataFrame,
-    plausible: Callable[[Column, Column], Column] | None = None,
+    keep_details: bool = False,
 ) -> DataFrame:
     """(node, component) for every node that is similar to another.
 
-    ``buckets`` has distinct (bucket, node); ``details_of`` gives (node,
-    detail) for some nodes, and ``similar`` compares two details.  ``links``
-    (src, dst) are known beforehand.  A component is named by its smallest
-    node.  With ``plausible``, buckets also have each node's ``outline``, and only
-    pairs whose outlines it accepts are compared; it must accept all similar ones.
+    ``buckets`` has distinct (bucket, node) and ``outlines`` each node's
+    (node, outline); only pairs whose outlines ``plausible`` accepts are
+    compared.  ``details_of`` gives (node, detail) for some nodes, and
+    ``similar`` compares two details.  With ``keep_details`` they are computed
+    once for all candidates, otherwise for each step's pairs.  ``links``
+    (src, dst) are known beforehand.  A component is named by its smallest node.
     """
     buckets = scratch.store(buckets, "buckets")
-    outline = ["outline"] if plausible else []
-    head_outline = [F.min_by(c, "node").alias(f"head_{c}") for c in outline]
-    heads = buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count(F.lit(1)).alias("n"), *head_outline).where("n > 1").drop("n")
-    shared = scratch.store(buckets.join(scratch.store(heads, "heads"), "bucket"), "shared")
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = scratch.store(buckets.join(sizes, "bucket").join(outlines, "node"), "shared")
     scratch.discard(buckets)
-    details = None if plausible else scratch.store(details_of(shared.select("node").distinct()), "details")
+    details = scratch.store(details_of(shared.select("node").distinct()), "details") if keep_details else None
     node_type = dict(shared.dtypes)["node"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,29 +64,30 @@ def group_similar(
             with_details = with_details.join(known.select(F.col("node").alias(end), F.col("detail").alias(name)), end)
         return with_details.mapInArrow(compare, f"src {node_type}, dst {node_type}")
 
-    to_head = F.col("node") != F.col("head")
-    if plausible:
-        to_head &= plausible(F.col("head_outline"), F.col("outline"))
-    first = shared.where(to_head).select(F.col("head").alias("src"), F.col("node").alias("dst")).distinct()
-    first = scratch.store(first, "first-pairs")
+    company = shared.groupBy("node").agg(F.sum("n").alias("company"))
+    most_central = F.max_by(F.struct("node", "outline"), F.struct("company", "node"))
+    heads = scratch.store(shared.join(company, "node").groupBy("bucket").agg(most_central.alias("head")), "heads")
+    to_head = (F.col("node") != F.col("head.node")) & plausible(F.col("head.outline"), F.col("outline"))
+    ends = [F.least("head.node", "node").alias("src"), F.greatest("head.node", "node").alias("dst")]
+    first = scratch.store(shared.join(heads, "bucket").where(to_head).select(*ends).distinct(), "first-pairs")
     links = scratch.store(links.unionByName(linked(first)), "links")
     groups = scratch.store(connected_components(links, scratch.store), "groups")
 
-    placed = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"), *outline)
+    placed = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"), "outline")
     placed = scratch.store(placed, "placed")
+    scratch.discard(shared, heads)
     open_ = placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    unsettled = scratch.store(placed.join(scratch.store(open_.select("bucket"), "open"), "bucket"), "unsettled")
-    apart = F.col("x.component") < F.col("y.component")
-    if plausible:
-        apart &= plausible(F.col("x.outline"), F.col("y.outline"))
+    unsettled = scratch.store(placed.join(open_.select("bucket"), "bucket"), "unsettled")
+    scratch.discard(placed)
+    apart = (F.col("x.component") < F.col("y.component")) & plausible(F.col("x.outline"), F.col("y.outline"))
     across = (
         unsettled.alias("x")
-        .join(unsettled.alias("y"), "bucket")
-        .where(apart)
+        .join(unsettled.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & apart)
         .select(F.least("x.node", "y.node").alias("src"), F.greatest("x.node", "y.node").alias("dst"))
         .distinct()
         .join(first, ["src", "dst"], "left_anti")
     )
-    across = scratch.store(across, "pairs-across") if plausible else across
+    across = scratch.store(across, "pairs-across")
+    scratch.discard(unsettled, first)
     links = scratch.store(links.unionByName(linked(across)), "links")
     return scratch.store(connected_components(links, scratch.store), "groups")

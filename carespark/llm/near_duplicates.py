@@ -9,8 +9,8 @@ with a probability of exactly their weighted Jaccard similarity.  Points
 later than all registers need are never drawn.
 
 Documents with equal bags collapse into one.  Bands of registers give
-candidates among the others, which are checked with the exact bag overlap and
-joined to groups.
+candidates among the others.  Those that agree in too few registers overall are
+dropped, the others are checked with the exact bag overlap and joined to groups.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carespark.llm.grouping import group_similar
@@ -79,6 +79,30 @@ def bag_signatures(elements: np.ndarray, counts: np.ndarray, first: np.ndarray,
     return out.reshape(texts, size)
 
 
+def outlines(registers: np.ndarray) -> np.ndarray:
+    """Four bits of each register, sixteen registers to a number."""
+    bits = (mix(registers) & np.uint64(15)).reshape(len(registers), -1, 16)
+    return np.bitwise_or.reduce(bits << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=2)
+
+
+def plausible_pair(a: Column, b: Column, similarity: float) -> Column:
+    """Whether two outlines differ in no more registers than documents of this similarity do.
+
+    Registers differ independently, so their number is binomial; 2.5 standard
+    deviations above its mean lose less than one in a hundred pairs right at
+    the threshold, and fewer above it.
+    """
+    size = BANDS * ROWS
+    differ = (1 - similarity) * 15 / 16  # one in sixteen different registers has the same four bits
+    count = F.lit(0)
+    for i in range(size // 16):
+        x = a[i].bitwiseXOR(b[i])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        count += F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+    return count <= size * differ + 2.5 * (size * differ * (1 - differ)) ** 0.5
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high in slices(batch["text"]):
@@ -91,8 +115,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tagged = mix(elements + counts.astype(np.uint64) * GOLDEN)
             prints = [range_sums(x, first).view(np.int64) for x in (tagged, mix(~tagged))]
             sketched = pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array(prints[0]), pa.array(prints[1]), long_lists(keys)],
-                ["doc_id", "print_a", "print_b", "bands"],
+                [part["doc_id"], pa.array(prints[0]), pa.array(prints[1]), long_lists(keys), long_lists(outlines(registers))],
+                ["doc_id", "print_a", "print_b", "bands", "outline"],
             )
             yield sketched.filter(pa.array(np.diff(first) > 0))
 
@@ -133,7 +157,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", F.lower("text").alias("text"))
     id_type = dict(texts.dtypes)["doc_id"]
     sketches = scratch.store(
-        texts.mapInArrow(_sketch, f"doc_id {id_type}, print_a long, print_b long, bands array<long>"), "sketches"
+        texts.mapInArrow(_sketch, f"doc_id {id_type}, print_a long, print_b long, bands array<long>, outline array<long>"), "sketches"
     )
     same = ["print_a", "print_b"]
     first = scratch.store(sketches.groupBy(*same).agg(F.min("doc_id").alias("first_id")), "first-of-equal")
@@ -147,7 +171,16 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
         wanted = texts.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi")
         return wanted.mapInArrow(_bag_members, f"node {id_type}, detail binary")
 
-    groups = group_similar(buckets, bags_of, lambda a, b: bag_similarity(a, b) >= similarity, scratch, equal)
+    groups = group_similar(
+        buckets,
+        distinct.select(F.col("doc_id").alias("node"), "outline"),
+        lambda a, b: plausible_pair(a, b, similarity),
+        bags_of,
+        lambda a, b: bag_similarity(a, b) >= similarity,
+        scratch,
+        equal,
+        keep_details=True,
+    )
     return (
         texts.select("doc_id")
         .distinct()

@@ -224,12 +224,13 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY) -> Data
 
     nothing = distinct.limit(0).select(F.col("content").alias("src"), F.col("content").alias("dst"))
     groups = group_similar(
-        _candidates(texts, similarity).join(outlines, "node"),
+        _candidates(texts, similarity),
+        outlines,
+        plausible,
         wording,
         lambda a, b: similar_lines(a, b, similarity),
         scratch,
         nothing,
-        plausible,
     )
     grouped = distinct.join(groups.withColumnRenamed("node", "content"), "content", "left").where("n > 1 OR component IS NOT NULL")
     grouped = scratch.store(grouped.select("content", "place", F.coalesce("component", "content").alias("component")), "repeated")

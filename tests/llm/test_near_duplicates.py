@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -21,6 +22,28 @@ def test_registers_agree_as_often_as_bags_overlap():
     assert np.isinf(registers[2]).all()
 
 
+def test_groups_of_edited_copies_equal_brute_force(documents):
+    """Made-up families: copies of one text with none to eight changed words, so many pairs lie near the threshold."""
+    pick = random.Random(7)
+    rows = []
+    for family in range(4):
+        base = prose(50 + family, 140).split()
+        for copy in range(40):
+            words = list(base)
+            for at in pick.sample(range(140), copy % 9):
+                words[at] = f"changed{pick.randrange(10**6)}"
+            rows.append((1000 * family + copy, " ".join(words)))
+    bags_of = {i: Counter(zip(*[text.split()[k:] for k in range(5)])) for i, text in rows}
+    group = {i: i for i in bags_of}
+    for i, a in bags_of.items():
+        for j, b in bags_of.items():
+            if i < j and group[i] != group[j] and (a & b).total() >= 0.8 * (a | b).total():
+                low, high = sorted((group[i], group[j]))
+                group = {k: low if g == high else g for k, g in group.items()}
+    assert len(set(group.values())) > 20  # the most edited copies stay alone
+    assert {r.doc_id: r.group_id for r in near_duplicate_groups(documents(rows)).collect()} == group
+
+
 def test_groups_and_odd_rows(documents):
     base = prose(5, 200)
     near = base.replace(base.split()[100], "other", 1)
