@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,40 +25,48 @@ from carespark.llm.words import slices
 SEQUENCE_TOKENS = 4096
 STORED_TOKENS = 1 << 18
 KEPT_WORDS = 500_000
+MARKS = ".,;:!?()[]{}<>*#$%&+-=/\\|_~^@\""  # these never join with letters before them into one token
 
 
 class WordEncoder:
     """Token ids of texts for a tokenizer that drops white space, once per distinct word.
 
-    Words of ASCII letters go straight to the tokenizer's model, after which
-    its rules for splitting and normalising have nothing left to do; all
-    others go through the whole tokenizer.
+    Words of Latin letters, with or without marks after them, go straight to
+    the tokenizer's model, after which its rules for splitting and normalising
+    have nothing left to do; all others go through the whole tokenizer.
     """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._model = self._tokenizer.model
         self._ids: dict[str, bytes] = {}
+        self._bytes = [i.to_bytes(4, "little") for i in range(self._tokenizer.get_vocab_size())]
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._accented = {code: as_bytes(chr(code))[0][0] for code in range(0x80, 0x100)}
 
     def whole(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in encoded]
 
     def _plain(self, word: str) -> bytes:
-        return np.array([t.id for t in self._model.tokenize(word.lower())], "<u4").tobytes()
+        letters = word.lower()
+        if not letters.isascii():
+            letters = letters.translate(self._accented)
+        return b"".join([self._bytes[t.id] for t in self._model.tokenize(letters)])
 
     def _learn(self, words: set[str]) -> None:
-        if len(self._ids) > KEPT_WORDS:
-            self._ids.clear()
+        if len(self._ids) > KEPT_WORDS:  # those in use now are likely to come again
+            self._ids = {word: self._ids[word] for word in words if word in self._ids}
         known = self._ids
         rest = []
         for word in words:
             if word not in known:
-                stem = word.rstrip(".,")
-                if stem.isascii() and stem.isalpha():
+                stem = word.rstrip(MARKS)
+                if stem.isalpha() and (stem.isascii() or max(stem) <= "\xff"):
                     if stem not in known:
                         known[stem] = self._plain(stem)
                     if stem != word:
@@ -76,10 +85,16 @@ class WordEncoder:
         return [b"".join(map(self._ids.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def _kept_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder that a Python worker keeps from task to task, with the words it has learned."""
+    return WordEncoder(tokenizer)
+
+
 def check_tokenizer(tokenizer: str) -> None:
     """Fail for a tokenizer for which encoding word by word would be wrong."""
     words = WordEncoder(tokenizer)
-    probe = "An  example, of\nWords that\n\n make. up a text.,"
+    probe = "An  example, of\nWords that\n\n make. up a text., \xc9t\xe9\xdf\xff (\xb5\xaa)!? \xd1$$#"
     if words.encode([probe]) != words.whole([probe]):
         raise ValueError("this tokenizer's tokens depend on white space or capitals; packing needs one that drops both")
 
@@ -88,7 +103,7 @@ def _tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = _kept_encoder(tokenizer)
         part, position = TaskContext.get().partitionId(), 0
         for batch in batches:
             for low, high in slices(batch["text"]):
