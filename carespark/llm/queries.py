@@ -84,19 +84,17 @@ def archived_pages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     scratch = Scratch(spark)
     folder = scratch.folder("archives")
     write_archives(_table(spark, corpus_dir, "pages"), folder)
-    page_of = {c: F.regexp_extract(c, r"page:(-?\d+)", 1).cast("long") for c in ("record_id", "refers_to")}
     read = read_archives(spark, folder).select(
-        page_of["record_id"].alias("page_id"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
-        "payload_digest",
-        "record_type",
-        page_of["refers_to"].alias("refers_to"),
+        "record_id", F.octet_length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    )
+    records = scratch.store(read, "records")
+    responses = records.where("record_type = 'response'")
+    originals = responses.select(F.col("record_id").alias("refers_to"), "payload_bytes")
+    revisits = records.where("record_type = 'revisit'").drop("payload_bytes").join(originals, "refers_to", "left")
+    page_of = {c: F.regexp_extract(c, r"page:(-?\d*):", 1).try_cast("long").alias(c) for c in ("record_id", "refers_to")}
+    return responses.unionByName(revisits).select(
+        page_of["record_id"].alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of["refers_to"]
     )
-    pages = scratch.store(read, "pages")
-    responses = pages.where("record_type = 'response'")
-    originals = responses.select(F.col("page_id").alias("refers_to"), F.col("payload_bytes"))
-    revisits = pages.where("record_type = 'revisit'").drop("payload_bytes").join(originals, "refers_to", "left")
-    return responses.unionByName(revisits)
 
 
 def stated_licences(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Web pages in WARC archives: writing them, and reading them with segments put together.
 
-Archives are gzip files of WARC 1.1 records.  A page is an HTTP response with
+Archives are gzip files of WARC 1.1 records; version 1.0 can be read too.  A page is an HTTP response with
 chunked transfer coding.  A long one is cut into segments: the first record
 is the response, ``continuation`` records name it as their origin and are
 numbered, and the last states the total length.  A page with the same payload
@@ -16,12 +16,15 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = b"WARC/1.1\r\n"
+ANY_VERSION = b"WARC/1."
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 SEGMENT_BYTES = 32_768
 CHUNK_BYTES = 8_192
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
@@ -55,8 +58,8 @@ def unchunked(body: bytes) -> bytes:
         at = line + 4 + length
 
 
-def _urn(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+def _urn(page_id: int | None, row: int) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}:{row}>"
 
 
 def _record(kind: str, record_id: str, block: bytes, **fields: object) -> bytes:
@@ -66,13 +69,13 @@ def _record(kind: str, record_id: str, block: bytes, **fields: object) -> bytes:
     return VERSION + head.encode() + block
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> list[bytes]:
-    """The records of one page: one revisit, or a response and its continuations."""
-    own, digest = _urn(page_id), f"sha1:{payload_digest(payload)}"
-    uri = re.sub(r"\s", lambda x: f"%{ord(x[0]):02X}", url) if url else None
-    common = {"WARC_Target_URI": uri, "WARC_Payload_Digest": digest}
+def page_records(own: str, url: str | None, payload: bytes, refers_to: str | None, date: str) -> list[bytes]:
+    """The records of the page with record id ``own``: one revisit, or a response and its continuations."""
+    uri = re.sub(r"\s", lambda x: f"%{ord(x[0]):02X}", url) if url else own[1:-1]
+    common = {"WARC_Date": date, "WARC_Target_URI": uri, "WARC_Payload_Digest": f"sha1:{payload_digest(payload)}"}
     if refers_to is not None:
-        return [_record("revisit", own, b"", WARC_Refers_To=_urn(refers_to), **common)]
+        return [_record("revisit", own, b"", WARC_Refers_To=refers_to, WARC_Profile=SAME_PAYLOAD, **common)]
+    common["Content_Type"] = "application/http; msgtype=response"
     block = _HTTP_HEAD + chunked(payload)
     if len(block) <= SEGMENT_BYTES:
         return [_record("response", own, block, **common)]
@@ -81,39 +84,43 @@ def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int |
     for number, at in enumerate(cuts[1:], 2):
         total = len(block) if at == cuts[-1] else None
         fields = {"WARC_Segment_Origin_ID": own, "WARC_Segment_Number": number, "WARC_Segment_Total_Length": total}
-        records.append(_record("continuation", f"<urn:page:{page_id}:{number}>", block[at : at + SEGMENT_BYTES], **fields))
+        fields |= {"WARC_Date": date, "WARC_Target_URI": uri}
+        records.append(_record("continuation", f"{own[:-1]}:{number}>", block[at : at + SEGMENT_BYTES], **fields))
     return records
 
 
 def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> None:
-    """Write one page per row of (page_id, url, html) to gzip archives in a new folder.
+    """Write every row of (page_id, url, html) to gzip archives in a new folder.
 
-    The payload is ``html`` in UTF-8, empty for null.  Of pages with equal
+    The payload is ``html`` in UTF-8, empty for null.  Of rows with equal
     payloads of ``revisit_bytes`` or more, the one of largest page_id is
-    written whole and the others refer to it.  Rows without page_id are left
-    out and, of repeated page_ids, one row is written.  Other columns are
-    ignored.
+    written whole and the others refer to it.  Record ids hold the page_id,
+    nothing for null, and the row's number, so rows that share a page_id keep
+    records of their own.  A page without url has its record id as its target.
+    Other columns are ignored.  Rows are numbered by their place in the table,
+    so ``pages`` should be a stored one, which reads the same each time.
     """
-    payload = F.coalesce("html", F.lit(""))
-    pages = pages.where("page_id IS NOT NULL").dropDuplicates(["page_id"]).select(
-        "page_id", "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("same")
-    )
-    latest = pages.groupBy("same").agg(F.max("page_id").alias("latest"))
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    html = F.coalesce("html", F.lit(""))
+    rows = pages.select("page_id", F.monotonically_increasing_id().alias("row"), "url", html.alias("html"), F.sha1(html.cast("binary")).alias("same"))
+    latest = rows.groupBy("same").agg(F.max(F.struct("page_id", "row")).alias("latest"))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                page_id, url, html, latest = (column[row].as_py() for column in batch.columns)
+            for at in range(len(batch)):
+                page_id, row, url, html, latest_id, latest_row = (column[at].as_py() for column in batch.columns)
                 payload = html.encode()
-                refers_to = latest if len(payload) >= revisit_bytes and latest != page_id else None
-                yield pa.RecordBatch.from_arrays([pa.array(page_records(page_id, url, payload, refers_to), pa.binary())], ["value"])
+                refers_to = _urn(latest_id, latest_row) if len(payload) >= revisit_bytes and latest_row != row else None
+                written = page_records(_urn(page_id, row), url, payload, refers_to, date)
+                yield pa.RecordBatch.from_arrays([pa.array(written, pa.binary())], ["value"])
 
-    found = pages.join(latest, "same").select("page_id", "url", "html", "latest").mapInArrow(records, "value binary")
+    found = rows.join(latest, "same").select("page_id", "row", "url", "html", "latest.*")
+    found = found.toDF("page_id", "row", "url", "html", "latest_id", "latest_row").mapInArrow(records, "value binary")
     found.select(F.col("value").cast("string")).write.option("lineSep", _CLOSE.decode()).option("compression", "gzip").text(folder)
 
 
 def _complete(record: bytes) -> bool:
-    """Whether a record, given without its version line, is as long as it says."""
+    """Whether a record, given from the end of its version number on, is as long as it says."""
     head, found, rest = record.partition(_CLOSE)
     length = re.search(rb"(?im)^content-length:\s*(\d+)", head)
     if not found or not length:
@@ -157,7 +164,7 @@ def _records(segmented: bool):
                     file = path  # what stands before the first version line is no record
                     if not piece:
                         continue
-                begun = piece if begun is None else begun + VERSION + piece
+                begun = piece if begun is None else begun + ANY_VERSION + piece
                 if _complete(begun):
                     record, begun = _parse(begun), None
                     if (record["segment"] is not None) == segmented:
@@ -211,7 +218,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     and checked against their digest.  Damage is an error.  The payload of a
     revisit is null.
     """
-    lines = spark.read.option("lineSep", VERSION.decode()).text(folder)
+    lines = spark.read.option("lineSep", ANY_VERSION.decode()).text(folder)
     pieces = lines.select(F.col("value").cast("binary").alias("piece"), F.col("_metadata.file_path").alias("file"))
     whole = pieces.mapInArrow(_records(segmented=False), _PARSED).mapInArrow(_whole_pages, _PAGE)
     parts = pieces.mapInArrow(_records(segmented=True), _PARSED)
