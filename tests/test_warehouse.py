@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import PySparkException
@@ -54,6 +55,14 @@ def test_replace_table_swaps_whole_versions(spark, scratch_dir):
     assert sorted(r.x for r in warehouse.table("staging", "v").collect()) == [0, 2, 4, 6, 8]
 
 
+def test_jobs_may_publish_at_the_same_time(spark, scratch_dir):
+    warehouse = Warehouse(spark, root=os.path.join(scratch_dir, "wh"), database_prefix="t_together_")
+    names = [f"m{i}" for i in range(24)]
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(lambda name: warehouse.replace_table("marts", name, spark.range(2)), names))
+    assert {relation for _, relation in warehouse.version().paths} == set(names)
+
+
 def test_materialize_twice_gives_the_same_rows(spark, scratch_dir):
     from carespark.plans.build import materialize_layers
     from tests.conftest import data_dir
