@@ -102,6 +102,18 @@ def test_logistic_fit_reaches_the_penalized_optimum(spark):
     assert ranked[0] == "age_at_admit"
 
 
+def test_fits_read_stored_scales_and_weights(spark):
+    stored = {}
+
+    def store(df, name):
+        stored[name] = spark.createDataFrame(df.collect(), df.schema)
+        return stored[name]
+
+    models = RiskModels(_features(spark), store=store)
+    assert models.stats is stored["risk_scales"] and models.weights is stored["risk_weights"]
+    assert models.stats.count() == 6 * len(FEATURES) and models.weights.count() == 6 * 2
+
+
 def test_single_class_training_data_fails_clearly(spark):
     df = _features(spark, signal=False).withColumn("label", F.lit(0.0))
     with pytest.raises(ValueError, match="both labels"):
