@@ -101,3 +101,21 @@ def test_scores_and_baseline(documents):
     untrained = language_model.score_texts(table.where("doc_id = 33"), table.where("false")).collect()
     assert [r.score for r in untrained] == pytest.approx([-21 * math.log10(256)] * 2)
     assert language_model.score_texts(table.where("false"), table).count() == 0
+
+
+def test_rare_contexts_count_like_frequent_ones(documents, monkeypatch):
+    # Made-up texts: one rare sentence among so many bytes that its contexts are under one in 2**20.
+    rare = "qwxz jvkq zzyx"
+    table = documents([(1, "ab " * 600_000), (2, rare), (3, rare), (4, "ba ab" + prose(4))])
+    training = table.where("doc_id != 3")
+    grams, offsets = language_model.byte_grams(pa.array([r.text for r in training.orderBy("doc_id").collect()]))
+    rows = language_model.context_counts(grams, np.ones(len(grams)), range(language_model.CONTEXT_BYTES + 1))
+    whole = language_model.build_trie(*rows)
+    expected = language_model.gram_costs(whole, grams)
+    expected = dict(zip((1, 2, 4), np.add.reduceat(expected, offsets[:-1])))
+    expected[3] = expected[2]
+    for name, size in (("SENT_GRAMS", 2_000_000), ("SENT_GRAMS", 3), ("CHUNK_BYTES", 10), ("BRANCH_ROWS", 3)):
+        monkeypatch.setattr(language_model, name, size)
+        found = {r.doc_id: r.score for r in language_model.score_texts(table, training).collect()}
+        assert found == pytest.approx(expected)
+    assert expected[3] > -12  # every byte after the first follows its context each time
