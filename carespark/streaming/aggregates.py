@@ -4,24 +4,17 @@
   streaming aggregations in Spark's own state store: a count per year, and a
   de-duplication of (year, patient) followed by a count.  Each result is at
   most one row per calendar year and is replaced whole on every trigger.
-* The latest complete blood pressure reading per patient and year is kept by
-  ``applyInPandasWithState``: the state of a (patient, year) holds the best
-  complete reading so far and the halves of readings at later instants that
-  still lack their other half.  Halves may arrive apart and late; a late
-  earlier reading never replaces a later one, and halves older than the best
-  reading are dropped from the state, which keeps it small.
+* The latest complete blood pressure reading per patient and year comes from a
+  streaming aggregation that joins the halves of each reading, which may
+  arrive apart and late.  Every trigger logs the readings that it completed
+  or raised; the table takes the latest one of each patient and year, so a
+  late earlier reading never replaces a later one.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from carespark.config import DEFAULT, Settings
 from carespark.plans.staging import ENCOUNTERS, OBSERVATIONS, stage
@@ -82,78 +75,11 @@ def ed_visit_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-# The state function runs in Python workers; shipping this module by value
-# means workers need only pandas, not an installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-BP_STATE_SCHEMA = (
-    "best_at timestamp_ntz, best_systolic double, best_diastolic double, "
-    "pending_at array<timestamp_ntz>, pending_systolic array<double>, pending_diastolic array<double>"
-)
 BP_OUTPUT_SCHEMA = (
     "patient_id string, measurement_year int, observed_at timestamp_ntz, systolic double, diastolic double"
 )
 
 
-def _nan_max(a, b):
-    if a is None or pd.isna(a):
-        return None if b is None or pd.isna(b) else b
-    if b is None or pd.isna(b):
-        return a
-    return max(a, b)
-
-
-def latest_bp_state(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Fold new halves into the (patient, year) state and emit the best reading if it changed."""
-    if state.exists:
-        best_at, best_sys, best_dia, p_at, p_sys, p_dia = state.get
-        best_at = None if best_at is None else pd.Timestamp(best_at)
-        pending = {pd.Timestamp(t): [s, d] for t, s, d in zip(p_at or [], p_sys or [], p_dia or [])}
-    else:
-        best_at = best_sys = best_dia = None
-        pending = {}
-    if best_at is not None:
-        pending[best_at] = [best_sys, best_dia]
-    for pdf in batches:
-        for t, half, value in zip(pdf["observed_at"], pdf["half"], pdf["value_numeric"]):
-            t = pd.Timestamp(t)
-            value = None if pd.isna(value) else float(value)
-            if best_at is not None and t < best_at:
-                continue
-            slot = pending.setdefault(t, [None, None])
-            i = 0 if half == "systolic" else 1
-            slot[i] = _nan_max(slot[i], value)
-    complete = [t for t, (s, d) in pending.items() if s is not None and d is not None]
-    changed = False
-    if complete:
-        latest = max(complete)
-        s, d = pending[latest]
-        if (latest, s, d) != (best_at, best_sys, best_dia):
-            best_at, best_sys, best_dia = latest, s, d
-            changed = True
-    kept = sorted(t for t in pending if best_at is None or t > best_at)
-    state.update(
-        (
-            None if best_at is None else best_at.to_pydatetime(),
-            best_sys,
-            best_dia,
-            [t.to_pydatetime() for t in kept],
-            [pending[t][0] for t in kept],
-            [pending[t][1] for t in kept],
-        )
-    )
-    if changed:
-        yield pd.DataFrame(
-            {
-                "patient_id": [key[0]],
-                "measurement_year": [key[1]],
-                "observed_at": [best_at],
-                "systolic": [best_sys],
-                "diastolic": [best_dia],
-            }
-        )
-
-
 def run_latest_bp(
     spark: SparkSession,
     landing_dir: str,
@@ -164,26 +90,22 @@ def run_latest_bp(
 ) -> None:
     """Keep the latest complete reading per patient and year as observation files land.
 
-    Each trigger appends the readings that changed to ``log_dir``
+    Each trigger appends the complete readings that changed to ``log_dir``
     (idempotently per batch); :func:`latest_bp_table` resolves the log to one
     row per key.
     """
     typed = stage(read_feed(spark, landing_dir, OBSERVATION_COLUMNS, files_per_batch), OBSERVATIONS)
     code = F.col("loinc_code")
-    halves = typed.where(code.isin(settings.systolic_code, settings.diastolic_code)).select(
-        "patient_id",
-        F.year("observed_at").cast("int").alias("measurement_year"),
-        "observed_at",
-        F.when(code == settings.systolic_code, F.lit("systolic")).otherwise(F.lit("diastolic")).alias("half"),
-        "value_numeric",
-    )
-    updates = halves.groupBy("patient_id", "measurement_year").applyInPandasWithState(
-        latest_bp_state,
-        outputStructType=BP_OUTPUT_SCHEMA,
-        stateStructType=BP_STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    value = F.when(~F.isnan("value_numeric"), F.col("value_numeric"))
+    readings = (
+        typed.where(code.isin(settings.systolic_code, settings.diastolic_code))
+        .groupBy("patient_id", F.year("observed_at").cast("int").alias("measurement_year"), "observed_at")
+        .agg(
+            F.max(F.when(code == settings.systolic_code, value)).alias("systolic"),
+            F.max(F.when(code == settings.diastolic_code, value)).alias("diastolic"),
+        )
     )
+    updates = readings.where("systolic IS NOT NULL AND diastolic IS NOT NULL")
     run_available(
         updates.writeStream.outputMode("update").foreachBatch(lambda b, i: write_batch(b, log_dir, i)),
         checkpoint_dir,
@@ -193,9 +115,8 @@ def run_latest_bp(
 def latest_bp_table(spark: SparkSession, log_dir: str) -> DataFrame:
     """The keyed table: per (patient, year) the newest reading in the update log.
 
-    Updates for a key only ever move to a later instant (or raise a half at
-    the same instant), so the maximum of (instant, systolic, diastolic) is
-    the current value regardless of batch order.
+    A reading that is logged again has only raised a half, so the maximum of
+    (instant, systolic, diastolic) is the current value regardless of batch order.
     """
     log = spark.read.schema(BP_OUTPUT_SCHEMA).parquet(log_dir)
     return (
