@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from carespark.config import Settings
+from carespark.plans.boosting import BoostingParams
 from carespark.plans.risk import (
     FEATURES,
+    MODELS,
     RiskModels,
     balanced_class_weights,
     risk_features,
@@ -114,6 +116,14 @@ def test_fits_read_stored_scales_and_weights(spark):
     assert models.stats.count() == 6 * len(FEATURES) and models.weights.count() == 6 * 2
 
 
+def test_each_complete_row_is_scored_once_by_either_model(spark):
+    models = RiskModels(_features(spark), boosting=BoostingParams(rounds=2))
+    scores = models.out_of_fold_scores().collect()
+    folds = {r.encounter_id: r.fold for r in models.rows.collect()}
+    assert sorted((r.encounter_id, r.model, r.fold) for r in scores) == sorted((e, m, f) for e, f in folds.items() for m in MODELS)
+    assert all(0 < r.score < 1 for r in scores)
+
+
 def test_single_class_training_data_fails_clearly(spark):
     df = _features(spark, signal=False).withColumn("label", F.lit(0.0))
     with pytest.raises(ValueError, match="both labels"):
