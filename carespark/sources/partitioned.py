@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carespark.sources.warehouse import Version, Warehouse, new_build_id
+from carespark.sources.warehouse import COMPRESSION, Version, Warehouse, new_build_id
 
 PART = "part"
 
@@ -46,7 +46,7 @@ class PartitionedTable:
     def replace(self, rows: DataFrame, parts: Collection[int] | None = None) -> None:
         """Replace the given partitions by ``rows``, all of which must belong to them; without ``parts``, the whole table."""
         folder = f"{self.warehouse.root}/{self.schema}/{self.relation}/{new_build_id()}"
-        rows.withColumn(PART, self.part()).repartition(PART).write.partitionBy(PART).parquet(folder)
+        rows.withColumn(PART, self.part()).repartition(PART).write.partitionBy(PART).parquet(folder, compression=COMPRESSION)
         written = {r[0] for r in self.warehouse.spark.read.schema(f"{PART} int").parquet(folder).distinct().collect()}
         replaced = set(self.folders() if parts is None else parts) | written
         if parts is not None and not written <= set(parts):

@@ -8,10 +8,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from carespark import pipeline
 from carespark.__main__ import run
-from carespark.plans.audit import StaleLoad, audit_load, require_current
+from carespark.plans.audit import FILTERED_LOOKUP, StaleLoad, _look_up, _records, _settings, audit_load, require_current
 from carespark.plans.build import ingest_raw
 from carespark.plans.model import Relations
 from carespark.sources.export import EXPORT_TABLES, Export
@@ -52,6 +53,24 @@ def made_up_export(spark):
     return tables
 
 
+def test_audit_shuffles_only_records_that_may_differ(spark, scratch_dir):
+    spark.range(1000).selectExpr("cast(id AS string) AS id").write.parquet(f"{scratch_dir}/all")
+    records = _records(*[lambda name: spark.read.parquet(f"{scratch_dir}/{name}")] * 2, "all")
+    records.where("record LIKE '%77%'").select("digest", "record", F.lit(1).alias("n")).write.parquet(f"{scratch_dir}/unequal")
+    copies = spark.read.parquet(f"{scratch_dir}/unequal").where("n > 0").select("digest", F.col("n").alias("copies"))
+    with _settings(spark, FILTERED_LOOKUP | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = _look_up(records, copies)
+        assert "might_contain" in found._jdf.queryExecution().optimizedPlan().toString()
+        assert found.count() == 19
+
+
+def test_stored_tables_are_compressed_well(spark, scratch_dir):
+    warehouse = Warehouse(spark, scratch_dir)
+    random_ids = spark.range(20000).select(F.md5(F.col("id").cast("string")).alias("id"))  # made up, as random as real ones
+    path = warehouse.stage("raw", "ids", random_ids.coalesce(1), "build")
+    assert sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path)) < 20000 * 32 * 0.7
+
+
 def test_csv_export_gives_measures_of_the_rows_that_break_no_test(spark, scratch_dir):
     tables = made_up_export(spark)
     results = []
