@@ -38,7 +38,7 @@ def with_reasons(rows: DataFrame, spec: StagingSpec, kept_patients: DataFrame |
     reasons = [F.when(typed[c].isNull(), f"{c} is missing") for (c,) in declared(NOT_NULL)]
     reasons += [F.when(~typed[c].isin(*values), f"{c} is not an accepted value") for c, values in declared(ACCEPTED_VALUES)]
     for (c,) in declared(UNIQUE):
-        rows = rows.distinct()
+        rows = rows.repartition(typed[c]).distinct()  # identical rows meet where equal values do, so one shuffle serves both
         reasons.append(F.when(F.count(F.lit(1)).over(Window.partitionBy(typed[c])) > 1, f"{c} is not unique"))
     rows = rows.withColumn("_reason", F.coalesce(*reasons, F.lit(None).cast("string")))
     for (c,) in declared(RELATIONSHIPS):
