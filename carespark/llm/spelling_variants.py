@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from carespark.llm.scratch import Scratch
 
 MIN_LETTERS = 5
-KEPT_WORDS = 1_000_000  # distinct words that a task counts before it hands on its counts
-KEPT_STATES = 500_000
+KEPT_WORDS = 250_000  # distinct words that a task counts before it hands on its counts
+KEPT_ENTRIES = 200_000  # states and remembered strings of an acceptor, before a task begins a new one
 _RUN = re.compile(f"[a-zÀ-ÿ]{{{MIN_LETTERS},}}")
 _SMALL = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -59,9 +59,11 @@ class Acceptor:
         self._states: list[tuple[bool, tuple[tuple[str, int], ...]]] = []
         self._common: dict[tuple[int, int], list[str]] = {}
         self._near: dict[int, list[tuple[str, str]]] = {}
+        self._remembered = 0
 
     def __len__(self) -> int:
-        return len(self._states)
+        """States and remembered results, which take about as much memory each."""
+        return len(self._states) + self._remembered
 
     def add(self, words: list[str], at: int = 0) -> int:
         """The state that accepts the rests of the sorted distinct ``words`` from position ``at``."""
@@ -86,6 +88,7 @@ class Acceptor:
                 if letter in to:
                     found += [letter + rest for rest in self.common(c, to[letter])]
             self._common[key] = found
+            self._remembered += 1 + len(found)
         return self._common[key]
 
     def near(self, state: int) -> list[tuple[str, str]]:
@@ -99,6 +102,7 @@ class Acceptor:
                 # Of equal letters in a row the last one counts as inserted, so no pair comes twice.
                 found += [(letter + rest, rest) for rest in self.common(to, state) if not rest.startswith(letter)]
             self._near[state] = found
+            self._remembered += 1 + len(found)
         return self._near[state]
 
 
@@ -135,7 +139,7 @@ def near_words(words: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for side, size, words, counts in zip(*(batch[c].to_pylist() for c in ("side", "size", "words", "counts"))):
-                if len(acceptor) > KEPT_STATES:
+                if len(acceptor) > KEPT_ENTRIES:
                     acceptor = Acceptor()
                 left = side == "left"
                 rests = {(w[size:] if left else w[:-size]): (w, n) for w, n in zip(words, counts)}

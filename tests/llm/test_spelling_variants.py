@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from carespark.llm.spelling_variants import spelling_variants
+from carespark.llm.spelling_variants import Acceptor, spelling_variants
 
 
 def brute_force(rows, min_count, ratio):
@@ -52,3 +52,11 @@ def test_very_long_words_and_no_rows(documents):
     found = {r.word: r.form for r in spelling_variants(documents(rows)).collect()}
     assert found == {long: long + "x", long + "x": None}
     assert spelling_variants(documents([])).collect() == []
+
+
+def test_acceptor_counts_what_it_remembers():
+    acceptor = Acceptor()
+    state = acceptor.add(sorted(a + b for a in "abcdefgh" for b in "abcdefgh"))
+    states = len(acceptor)
+    assert len(acceptor.near(state)) == 64 * 14 // 2
+    assert len(acceptor) >= states + 64 * 14 // 2
